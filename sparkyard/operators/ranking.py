@@ -96,9 +96,12 @@ def number_rows_within(
     key is skew-tolerant: the small side has one row per group.
     """
     keyed = number_rows(df, [F.col(g).asc_nulls_first() for g in group] + list(order), "_gpos")
-    firsts = keyed.groupBy(*group).agg(F.min("_gpos").alias("_first"))
-    joined = keyed.join(firsts, [keyed[g].eqNullSafe(firsts[g]) for g in group])
+    keys = [f"_key{i}" for i in range(len(group))]
+    firsts = keyed.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
+        F.min("_gpos").alias("_first")
+    )
+    joined = keyed.join(firsts, [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(group, keys)])
     return joined.select(
-        *[keyed[c] for c in df.columns],
+        *df.columns,
         (F.col("_gpos") - F.col("_first") + F.lit(1)).alias(position_col),
     )

@@ -93,11 +93,11 @@ def hero_components(hero_lines: DataFrame) -> DataFrame:
 # runs, a valid line starts with an integer, later integer tokens are neighbours.
 HERO_EDGES_SQL = r"""
 WITH t AS (
-  SELECT line_no, LIST_FILTER(REGEXP_SPLIT_TO_ARRAY(value, '[ \t\n\x0B\f\r]+'), x -> x <> '') AS tokens
+  SELECT line_no, LIST_FILTER(REGEXP_SPLIT_TO_ARRAY(value, '[ \t\n\x0B\f\r]+'), lambda x: x <> '') AS tokens
   FROM hero_lines),
 v AS (
   SELECT line_no, CAST(tokens[1] AS BIGINT) AS src,
-         LIST_TRANSFORM(LIST_FILTER(tokens[2:], x -> REGEXP_MATCHES(x, '^[+-]?[0-9]+$')), x -> CAST(x AS BIGINT)) AS nbrs
+         LIST_TRANSFORM(LIST_FILTER(tokens[2:], lambda x: REGEXP_MATCHES(x, '^[+-]?[0-9]+$')), lambda x: CAST(x AS BIGINT)) AS nbrs
   FROM t WHERE LEN(tokens) > 0 AND REGEXP_MATCHES(tokens[1], '^[+-]?[0-9]+$'))
 SELECT line_no, src, UNNEST(CASE WHEN LEN(nbrs) = 0 THEN [NULL::BIGINT] ELSE nbrs END) AS dst FROM v
 """
