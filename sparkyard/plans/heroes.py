@@ -172,6 +172,11 @@ SELECT CAST((SELECT distance FROM t) AS INTEGER) AS distance,
 """
 
 
+HERO_BFS_DISTANCES_SQL = hero_bfs_distances_sql()
+HERO_DISTANCE_HISTOGRAM_SQL = hero_distance_histogram_sql()
+DEGREES_OF_SEPARATION_SQL = degrees_of_separation_sql()
+
+
 def hero_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_edges(read_table(spark, data_dir, "hero_lines"))
 
