@@ -58,7 +58,11 @@ def number_rows(
     columns in ``order`` when ties must be broken by content.  With
     ``total_col`` every row also carries the total row count.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # An explicit partition count keeps adaptive execution from coalescing the
+    # range shuffle differently in the two branches that read it: partition
+    # indexes must mean the same thing in the offsets and in the rows.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part"),
