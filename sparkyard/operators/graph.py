@@ -3,9 +3,11 @@
 * :func:`vertex_degrees` counts neighbour entries per source vertex.
 * :func:`bfs_distances` runs a level-synchronous breadth-first search.  Only
   the frontier moves between levels: it is joined to the cached edge table,
-  new vertices are those not yet visited, and every level is checkpointed so a
-  lost executor costs one level, not the whole search.  The frontier is
-  broadcast while its row count is below a bound and shuffled beyond it.
+  new vertices are those not yet visited, and every level is written once to
+  the shared checkpoint folder, so a lost executor costs one level, not the
+  whole search.  The level's size and the target test are read back in one
+  small job.  The frontier is broadcast while its row count is below a bound
+  and shuffled beyond it.
 * :func:`connected_components` alternates the large-star and small-star
   rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), until every vertex points straight at the least id of its
@@ -20,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.session import cut_lineage
+from sparkyard.session import cut_lineage, cut_lineage_measured
 
 # Largest frontier or visited set that is broadcast: 2M ids are ~16 MB.
 BROADCAST_ROWS = 2_000_000
@@ -46,32 +48,39 @@ def _links(edges: DataFrame) -> DataFrame:
 
 
 def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: int, target: int | None = None):
-    """Yield ``(depth, frontier, frontier_rows)`` level by level from ``source``.
+    """Yield ``(depth, frontier, frontier_rows, has_target)`` level by level from ``source``.
 
     ``frontier`` holds the ids first reached at ``depth`` (column ``id``), is
-    checkpointed, and excludes every id reached earlier.  Stops at
-    ``max_depth``, on an empty frontier, or right after the level that reaches
-    ``target``.
+    written to the checkpoint folder, and excludes every id reached earlier.
+    Stops at ``max_depth``, on an empty frontier, or right after the level
+    that reaches ``target``.
     """
     links = _links(edges).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frontier = cut_lineage(spark.createDataFrame([(source,)], "id bigint"))
+        frontier = spark.createDataFrame([(source,)], "id bigint")
         frontier_rows = 1
         visited = frontier
         visited_rows = 1
-        yield 0, frontier, frontier_rows
+        yield 0, frontier, frontier_rows, target == source
         if target is not None and target == source:
             return
         for depth in range(1, max_depth + 1):
             reached = links.join(_sized(frontier, frontier_rows), links["src"] == frontier["id"])
             fresh = reached.select(F.col("dst").alias("id")).distinct()
             fresh = fresh.join(_sized(visited, visited_rows), "id", "left_anti")
-            frontier = cut_lineage(fresh)
-            frontier_rows = frontier.count()
+            found = -1 if target is None else target
+            frontier, stats = cut_lineage_measured(
+                fresh,
+                "bfs-level",
+                n=F.count(F.lit(1)),
+                hit=F.coalesce(F.max((F.col("id") == F.lit(found)).cast("int")), F.lit(0)),
+            )
+            frontier_rows = stats["n"]
             if frontier_rows == 0:
                 return
-            yield depth, frontier, frontier_rows
-            if target is not None and frontier.where(F.col("id") == F.lit(target)).limit(1).count() > 0:
+            has_target = target is not None and stats["hit"] == 1
+            yield depth, frontier, frontier_rows, has_target
+            if has_target:
                 return
             visited = visited.unionByName(frontier)
             visited_rows += frontier_rows
@@ -87,7 +96,7 @@ def bfs_distances(spark: SparkSession, edges: DataFrame, source: int, max_depth:
     """
     parts = [
         frontier.select(F.col("id").alias("hero_id"), F.lit(depth).cast("int").alias("distance"))
-        for depth, frontier, _ in bfs_levels(spark, edges, source, max_depth)
+        for depth, frontier, _, _ in bfs_levels(spark, edges, source, max_depth)
     ]
     result = parts[0]
     for part in parts[1:]:
@@ -107,8 +116,8 @@ def degrees_of_separation(
     if source == target:
         return Separation(0, 0)
     previous = None
-    for depth, frontier, _ in bfs_levels(spark, edges, source, max_depth, target):
-        if depth > 0 and frontier.where(F.col("id") == F.lit(target)).limit(1).count() > 0:
+    for depth, frontier, _, has_target in bfs_levels(spark, edges, source, max_depth, target):
+        if depth > 0 and has_target:
             into_target = _links(edges).where(F.col("dst") == F.lit(target))
             hits = into_target.join(previous, into_target["src"] == previous["id"]).count()
             return Separation(depth, hits)
@@ -159,11 +168,17 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Vertices are every ``src`` (also those without neighbours) and every
     non-NULL ``dst``; links join both ends whichever end lists them.
     """
-    pairs = cut_lineage(_undirected_pairs(edges))
+    # A round that leaves the pair set unchanged has reached the star forest.
+    # Count and checksum of each round are observed while it is written; the
+    # exact star test only runs once they stop changing.
+    fingerprint = {"n": F.count(F.lit(1)), "sum": F.coalesce(F.sum(F.hash("hi", "lo").cast("bigint")), F.lit(0))}
+    pairs, before = cut_lineage_measured(_undirected_pairs(edges), "components", **fingerprint)
     for _ in range(max_rounds):
-        pairs = cut_lineage(_small_star(cut_lineage(_large_star(pairs))))
-        if _is_star_forest(pairs):
+        stars = cut_lineage(_large_star(pairs), "large-star")
+        pairs, after = cut_lineage_measured(_small_star(stars), "small-star", **fingerprint)
+        if after == before and _is_star_forest(pairs):
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     vertices = (

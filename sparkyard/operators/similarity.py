@@ -11,8 +11,12 @@ rows counts, so a repeated rating row counts twice.
 Plan: the ratings are self-joined on the user with ``a < b`` inside the join
 condition (no Cartesian product, each unordered pair once), and the four sums
 are aggregated right after the join, so Spark combines them map-side before
-the shuffle on the item pair.  A user with very many ratings makes one join
-key heavy; adaptive execution splits such skewed partitions at run time.
+the shuffle on the item pair.  The join is a sort-merge join on the user even
+when the ratings would fit a broadcast: a broadcast leaves all pair
+generation to the tasks of the scan, while the shuffle spreads it over all
+tasks, and its exchange is shared by both sides of the self-join.  A user
+with very many ratings makes one join key heavy; adaptive execution splits
+such skewed partitions of the shuffle at run time.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ def co_rating_sums(
         F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r")
     )
     a = rows.alias("a")
-    b = rows.alias("b")
+    b = rows.alias("b").hint("merge")
     pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.i") < F.col("b.i")))
     return pairs.groupBy(F.col("a.i").alias("item1"), F.col("b.i").alias("item2")).agg(
         F.sum(F.col("a.r") * F.col("b.r")).alias("sxy"),

@@ -68,5 +68,9 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "purchases"))
 
 
+def customer_spend_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_spend_sql(spark, read_table(spark, data_dir, "purchases"))
+
+
 def customer_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_order_summary(read_table(spark, data_dir, "purchases"))

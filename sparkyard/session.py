@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -47,11 +47,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and return it.
+def cut_lineage(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
     Used between the rounds of iterative jobs so that plans stay short and a
-    lost executor only costs the current round.
+    lost executor only costs the current round.  Unlike an eager
+    ``checkpoint()``, which runs the plan once to count and again to save,
+    the write runs it once; counts on the result read only Parquet footers.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def cut_lineage_measured(df: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`cut_lineage`, also returning aggregate ``metrics`` of the written rows.
+
+    The metrics are observed while the rows are written, so they cost no
+    extra job.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    seen = Observation(label)
+    df.observe(seen, *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
+    return spark.read.parquet(path), seen.get

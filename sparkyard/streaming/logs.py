@@ -1,9 +1,9 @@
 """Structured Streaming jobs over access-log files arriving in a folder.
 
-Files are picked up in arrival (modification-time) order, ``files_per_trigger``
-at a time.  Each file is read whole and split on line feeds, so every line
-keeps its file name and 1-based line number and a carriage return inside a
-line stays part of it.  Every job keeps its progress in a checkpoint folder:
+Files are picked up in arrival (modification-time) order; a trigger takes
+every file that has arrived unless ``files_per_trigger`` caps it.  Each file
+is read whole and split on line feeds, so every line keeps its file name and
+1-based line number and a carriage return inside a line stays part of it.  Every job keeps its progress in a checkpoint folder:
 stopping and restarting with the same folder resumes where it left off,
 without losing or double-counting a line.
 
@@ -32,14 +32,17 @@ from sparkyard.sources.folders import numbered_folders
 HOUR_MS = 3_600_000
 
 
-def log_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming ``(file_name, line_no, value)`` rows for every line of arriving files."""
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(source_dir)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
+def log_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming ``(file_name, line_no, value)`` rows for every line of arriving files.
+
+    ``files_per_trigger`` caps the files read by one trigger; by default a
+    trigger takes every file that has arrived.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    files = reader.load(source_dir).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
     )
     # A final line feed ends the last line rather than starting an empty one.
     body = F.regexp_replace(F.col("text"), r"\n\z", "")
@@ -78,7 +81,7 @@ def start_status_counts(
     table_dir: str,
     checkpoint: str,
     query_name: str = "status_counts",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the named running count ``(status, n)`` over the log folder."""
@@ -113,7 +116,7 @@ def start_logs_to_table(
     parsed_dir: str,
     quarantine_dir: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start two appending queries: well-formed lines and malformed lines.
@@ -173,7 +176,12 @@ def start_hourly_status_counts(
     files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the hourly ``(hour_start, status, n)`` count with a lateness allowance."""
+    """Start the hourly ``(hour_start, status, n)`` count with a lateness allowance.
+
+    The watermark moves between triggers, so lateness is judged per trigger:
+    with the default of one file per trigger, a line is late when it is older
+    than the latest event time of the earlier files minus ``lateness``.
+    """
     parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger))
     timed = parsed.where(F.col("timestamp") != "").select(
         L.event_time(F.col("timestamp")).alias("event_time"), "status"

@@ -56,11 +56,11 @@ def test_line_stream_numbers_lines_per_file(spark, work_dir):
 def test_status_counts_restart_equals_batch(spark, work_dir):
     source, table, ck = f"{work_dir}/in", f"{work_dir}/table", f"{work_dir}/ck"
     _deliver(source, ["f1.log", "f2.log"])
-    stream_logs.start_status_counts(spark, source, table, ck, query_name="status_a").awaitTermination()
+    stream_logs.start_status_counts(spark, source, table, ck, query_name="status_a", files_per_trigger=1).awaitTermination()
     middle = {r.status: r.n for r in stream_logs.status_counts_result(spark, table).collect()}
     assert middle == {None: 1, 200: 2, 404: 1, 500: 1}
     _deliver(source, ["f3.log", "f4.log"], start=2_000_000)
-    stream_logs.start_status_counts(spark, source, table, ck, query_name="status_b").awaitTermination()
+    stream_logs.start_status_counts(spark, source, table, ck, query_name="status_b", files_per_trigger=1).awaitTermination()
     # A third start with nothing new keeps the final table.
     stream_logs.start_status_counts(spark, source, table, ck, query_name="status_c").awaitTermination()
     final = stream_logs.status_counts_result(spark, table).collect()
@@ -71,7 +71,7 @@ def test_status_counts_restart_equals_batch(spark, work_dir):
 def test_logs_to_table_exactly_once_across_restart(spark, work_dir):
     source, parsed, bad, ck = f"{work_dir}/in", f"{work_dir}/parsed", f"{work_dir}/bad", f"{work_dir}/ck"
     _deliver(source, ["f1.log", "f2.log"])
-    for q in stream_logs.start_logs_to_table(spark, source, parsed, bad, ck):
+    for q in stream_logs.start_logs_to_table(spark, source, parsed, bad, ck, files_per_trigger=1):
         q.awaitTermination()
     _deliver(source, ["f3.log", "f4.log"], start=2_000_000)
     for q in stream_logs.start_logs_to_table(spark, source, parsed, bad, ck):
