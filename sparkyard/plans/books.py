@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.functions.text import ascii_only, ascii_words, unicode_words, whitespace_tokens
 from sparkyard.operators.sketches import heavy_hitters
-from sparkyard.sources.tables import read_table
+from sparkyard.sources.tables import read_table, spread_for_cpu
 
 
 def _count_words(lines: DataFrame, words) -> DataFrame:
@@ -85,7 +85,7 @@ def approx_top_words(book_lines: DataFrame, share: float = 0.001) -> DataFrame:
     return heavy_hitters(words, "word", share, "word", "est_n")
 
 
-# Reference SQL.  Java's \p{L} and \p{Nd} classes are written for RE2 as \pL
+# SQL stating the result.  Java's \p{L} and \p{Nd} classes are written for RE2 as \pL
 # and \p{Nd}; white space as the explicit Unicode White_Space set.
 WORD_COUNT_UNICODE_SQL = r"""
 SELECT word, COUNT(*) AS n FROM (
@@ -121,21 +121,25 @@ FROM l LEFT JOIN b USING (book_id)
 """
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_cpu(read_table(spark, data_dir, "book_lines"))
+
+
 def word_count_unicode_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_unicode(read_table(spark, data_dir, "book_lines"))
+    return word_count_unicode(_lines(spark, data_dir))
 
 
 def word_count_ascii_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_ascii(read_table(spark, data_dir, "book_lines"))
+    return word_count_ascii(_lines(spark, data_dir))
 
 
 def word_count_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return word_count_raw(read_table(spark, data_dir, "book_lines"))
+    return word_count_raw(_lines(spark, data_dir))
 
 
 def words_per_book_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return words_per_book(read_table(spark, data_dir, "book_lines"))
+    return words_per_book(_lines(spark, data_dir))
 
 
 def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_top_words(read_table(spark, data_dir, "book_lines"))
+    return approx_top_words(_lines(spark, data_dir))

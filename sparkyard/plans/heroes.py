@@ -89,7 +89,7 @@ def hero_components(hero_lines: DataFrame) -> DataFrame:
     return graph.connected_components(hero_edges(hero_lines))
 
 
-# Reference SQL.  The parse mirrors the adjacency reader: split on white-space
+# SQL stating the result.  The parse mirrors the adjacency reader: split on white-space
 # runs, a valid line starts with an integer, later integer tokens are neighbours.
 HERO_EDGES_SQL = r"""
 WITH t AS (
@@ -149,7 +149,7 @@ SELECT id AS hero_id, CAST(MIN(d) AS INTEGER) AS distance FROM walk GROUP BY id
 
 
 def hero_bfs_distances_sql(source=DEFAULT_SOURCE_SQL, max_depth: int = 10) -> str:
-    """Reference SQL for :func:`hero_bfs_distances` with the given parameters."""
+    """SQL stating the result of :func:`hero_bfs_distances` with the given parameters."""
     return _bfs_sql(source, max_depth)
 
 
@@ -160,7 +160,7 @@ SELECT distance, COUNT(*) AS n FROM ({_bfs_sql(source, max_depth)}) GROUP BY dis
 
 
 def degrees_of_separation_sql(source=DEFAULT_SOURCE_SQL, target=DEFAULT_TARGET_SQL, max_depth: int = 10) -> str:
-    """Reference SQL for :func:`degrees_of_separation` with the given parameters."""
+    """SQL stating the result of :func:`degrees_of_separation` with the given parameters."""
     return f"""
 WITH d AS ({_bfs_sql(source, max_depth)}),
 t AS (SELECT distance FROM d WHERE hero_id = {target}),
