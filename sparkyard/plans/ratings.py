@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkyard.operators.lookup import lookup_label
 from sparkyard.operators.ranking import top_k
 from sparkyard.sources.tables import read_table
 
@@ -207,6 +208,16 @@ def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def ratings_with_titles_lookup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """The same rows as :func:`ratings_with_titles`, titles taken from a broadcast dictionary.
+
+    The dictionary route suits a catalogue of bounded size; a larger one is
+    joined instead.
+    """
+    named = lookup_label(ratings, "movie_id", movies, "movie_id", "title")
+    return named.select("user_id", "movie_id", "rating", "rated_at", "title")
+
+
 RATINGS_WITH_TITLES_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title FROM ratings r LEFT JOIN movies m USING (movie_id)
 """
@@ -293,6 +304,10 @@ def ratings_with_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_with_titles(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
 
 
+def ratings_with_titles_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings_with_titles_lookup(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"))
+
+
 def ratings_per_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_per_month(read_table(spark, data_dir, "ratings"))
 

@@ -132,3 +132,15 @@ def test_delimited_doubles_round_trip(spark, work_dir):
     write_delimited(df, f"{work_dir}/d")
     back = sorted(tuple(r) for r in read_delimited(spark, f"{work_dir}/d", "k bigint, x double").collect())
     assert back == sorted(values)
+
+
+def test_lookup_label_dictionary_and_join_routes_agree(spark):
+    from sparkyard.operators.lookup import attach_label, lookup_label
+
+    facts = spark.createDataFrame([(1,), (2,), (None,), (9,), (1,)], "movie_id bigint")
+    dim = spark.createDataFrame([(1, "One"), (2, "Two"), (3, None)], "movie_id bigint, title string")
+    by_udf = bag(lookup_label(facts, "movie_id", dim, "movie_id", "title").collect())
+    by_join = bag(attach_label(facts, "movie_id", dim, "movie_id", "title").collect())
+    fallback = bag(lookup_label(facts, "movie_id", dim, "movie_id", "title", max_entries=2).collect())
+    assert by_udf == by_join == fallback
+    assert by_udf == bag([(1, "One"), (2, "Two"), (None, None), (9, None), (1, "One")])
