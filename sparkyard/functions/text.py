@@ -25,14 +25,20 @@ def _non_empty(tokens: Column) -> Column:
     return F.filter(tokens, lambda t: t != F.lit(""))
 
 
-def unicode_words(text: Column) -> Column:
-    """Lower-cased words split on runs of non-letters, non-digits and non-underscores."""
-    return _non_empty(F.split(F.lower(text), UNICODE_NON_WORD))
+def unicode_words(text: Column, keep_empty: bool = False) -> Column:
+    """Lower-cased words split on runs of non-letters, non-digits and non-underscores.
 
+    With ``keep_empty`` the empty pieces a split leaves at the ends of a line
+    (and an empty line's single piece) are kept as words.
+    """
+    pieces = F.split(F.lower(text), UNICODE_NON_WORD)
+    return pieces if keep_empty else _non_empty(pieces)
 
-def ascii_words(text: Column) -> Column:
+
+def ascii_words(text: Column, keep_empty: bool = False) -> Column:
     """Words split on runs of anything but ASCII letters, digits and '_', lower-cased."""
-    return F.transform(_non_empty(F.split(text, ASCII_NON_WORD)), lambda t: F.lower(t))
+    pieces = F.split(text, ASCII_NON_WORD)
+    return F.transform(pieces if keep_empty else _non_empty(pieces), lambda t: F.lower(t))
 
 
 def whitespace_tokens(text: Column) -> Column:

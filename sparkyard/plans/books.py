@@ -25,19 +25,25 @@ from sparkyard.operators.sketches import heavy_hitters
 from sparkyard.sources.tables import read_table, spread_for_cpu
 
 
-def _count_words(lines: DataFrame, words) -> DataFrame:
-    exploded = lines.select(F.explode(words(F.col("value"))).alias("word"))
+def _count_words(lines: DataFrame, words, keep_empty: bool = False) -> DataFrame:
+    exploded = lines.select(F.explode(words(F.col("value"), keep_empty)).alias("word"))
     return exploded.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_count_unicode(lines: DataFrame) -> DataFrame:
-    """``(word, n)``: Unicode words, rarest first, ties by word."""
-    return _count_words(lines, unicode_words).orderBy(F.col("n").asc(), F.col("word").asc())
+def word_count_unicode(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``(word, n)``: Unicode words, rarest first, ties by word.
+
+    ``keep_empty`` also counts the empty pieces the split leaves behind.
+    """
+    return _count_words(lines, unicode_words, keep_empty).orderBy(F.col("n").asc(), F.col("word").asc())
 
 
-def word_count_ascii(lines: DataFrame) -> DataFrame:
-    """``(word, n)``: ASCII words, rarest first, ties by word."""
-    return _count_words(lines, ascii_words).orderBy(F.col("n").asc(), F.col("word").asc())
+def word_count_ascii(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """``(word, n)``: ASCII words, rarest first, ties by word.
+
+    ``keep_empty`` also counts the empty pieces the split leaves behind.
+    """
+    return _count_words(lines, ascii_words, keep_empty).orderBy(F.col("n").asc(), F.col("word").asc())
 
 
 def word_count_raw(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,6 +68,34 @@ def linear_regression_predictions(points: DataFrame, seed: int = 42) -> DataFram
     )
 
 
+def linear_regression_model(
+    train: DataFrame,
+    features: list[str],
+    label: str = "label",
+    max_iter: int = 10,
+    reg: float = 0.3,
+    mix: float = 0.8,
+) -> LinearRegressionModel:
+    """Fit ``pyspark.ml`` elastic-net least squares on any number of numeric columns.
+
+    Rows with a NULL feature or label are left out.  Standardisation and an
+    intercept are on, as in Spark's defaults.
+    """
+    usable = train.dropna(subset=features + [label])
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(usable)
+    estimator = LinearRegression(
+        featuresCol="features", labelCol=label, maxIter=max_iter, regParam=reg, elasticNetParam=mix
+    )
+    return estimator.fit(assembled)
+
+
+def predict_with_labels(model, test: DataFrame, features: list[str], key: str, label: str = "label") -> DataFrame:
+    """``(key, label, prediction)`` of a fitted model over held-out rows."""
+    usable = test.dropna(subset=features + [label])
+    assembled = VectorAssembler(inputCols=features, outputCol="features").transform(usable)
+    return model.transform(assembled).select(key, F.col(label).alias("label"), "prediction")
+
+
 def house_sales_features(sales: DataFrame) -> DataFrame:
     """``(sale_id, features, label)`` for sales with every feature and the label present."""
     complete = sales.dropna(subset=HOUSE_FEATURES + [HOUSE_LABEL])

@@ -91,3 +91,15 @@ def test_als_reports(spark, small_dir):
     per_user = everyone.groupBy("user_id").agg(F.count("*").alias("k"), F.max("rank").alias("top"))
     assert per_user.where((F.col("k") != 10) | (F.col("top") != 10)).count() == 0
     assert per_user.count() == ratings.where(F.col("rating").isNotNull()).select("user_id").distinct().count()
+
+
+def test_ml_line_predictions_match_closed_form(spark, medium_dir):
+    points = read_table(spark, medium_dir, "regression_points")
+    train, test = splits.split_rows(points, "point_id")
+    model = regression.linear_regression_model(train, ["feature"], max_iter=100)
+    slope, intercept = regression.elastic_net_line(train)
+    ml = {r.point_id: r.prediction for r in regression.predict_with_labels(model, test, ["feature"], "point_id").collect()}
+    closed = {r.point_id: r.prediction for r in regression.linear_regression_predictions(points).collect()}
+    assert ml.keys() == closed.keys()
+    assert all(math.isclose(ml[k], closed[k], rel_tol=1e-6, abs_tol=1e-6) for k in ml)
+    assert math.isclose(model.coefficients[0], slope, rel_tol=1e-6)

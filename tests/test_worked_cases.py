@@ -232,3 +232,11 @@ def test_customer_spend_is_exact_and_ordered(spark):
     summary = {r.customer_id: tuple(r)[1:] for r in purchases.customer_order_summary(purchases_df).collect()}
     assert summary[2][:2] == (2, 1) and str(summary[2][2]) == "5.00" and str(summary[2][3]) == "0.00"
     assert str(summary[3][2]) == "0.00" and summary[3][3] is None
+
+
+def test_word_counts_can_keep_empty_pieces(spark):
+    lines = spark.createDataFrame([("Señor, the END.",), ("the end",), ("",)], "value string")
+    uni = {(r.word, r.n) for r in books.word_count_unicode(lines, keep_empty=True).collect()}
+    assert uni == {("señor", 1), ("the", 2), ("end", 2), ("", 2)}
+    asc = {(r.word, r.n) for r in books.word_count_ascii(lines, keep_empty=True).collect()}
+    assert asc == {("se", 1), ("or", 1), ("the", 2), ("end", 2), ("", 2)}
