@@ -1,5 +1,12 @@
 """One-pass approximate summaries.
 
+Distinct counts use Spark's DataSketches HyperLogLog (``hll_sketch_agg``):
+a group with few distinct values keeps them as an exact list of hash
+coupons and only a large group switches to registers, so small groups are
+counted exactly and large ones within about 0.8% (``lg_k = 14``).  Spark's
+older ``approx_count_distinct`` has no such small-set mode; one register
+collision among a dozen values is already an 8% error.
+
 Heavy hitters use Spark's ``approx_top_k`` aggregate, a mergeable
 frequent-items sketch: every task summarises its rows in a fixed-size map and
 only the maps cross the shuffle, so the cost does not grow with the number of
@@ -19,6 +26,14 @@ from pyspark.sql import functions as F
 # Upper limit Spark accepts for the number of tracked items.
 MAX_TRACKED = 1_000_000
 
+# Registers of a distinct-count sketch in its large-set mode: 2^14, about 0.8% error.
+DISTINCT_LG_K = 14
+
+
+def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K):
+    """Aggregate expression estimating the number of distinct non-NULL values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k)).cast("double")
+
 
 def heavy_hitters(df: DataFrame, column: str, share: float, item_name: str, count_name: str) -> DataFrame:
     """Keys of ``column`` whose estimated frequency is at least about ``share`` of all rows.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.operators.lookup import lookup_label
 from sparkyard.operators.ranking import top_k
+from sparkyard.operators.sketches import approx_distinct
 from sparkyard.sources.tables import read_table
 
 
@@ -249,11 +250,9 @@ FROM ratings WHERE rated_at IS NOT NULL GROUP BY 1 ORDER BY 1
 # --- approximate statistics ----------------------------------------------
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(movie_id, approx_raters)``: HyperLogLog++ estimate of distinct raters per movie."""
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_raters")
-    )
+def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
+    """``(movie_id, approx_raters)``: sketch estimate of distinct raters per movie."""
+    return ratings.groupBy("movie_id").agg(approx_distinct("user_id").alias("approx_raters"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -76,3 +76,11 @@ def test_approx_distinct_hosts_per_day(spark, medium_dir):
     assert [row.day for row in out] == sorted(exact)
     for row in out:
         assert abs(row.approx_hosts - exact[row.day]) <= 0.05 * exact[row.day]
+
+
+def test_small_groups_are_counted_exactly(spark):
+    # 3000 groups of 13 distinct ids: a register-only sketch would misjudge some of them.
+    rows = [(g, g * 1000 + i) for g in range(3000) for i in range(13)]
+    df = spark.createDataFrame(rows, "movie_id bigint, user_id bigint")
+    counts = {r.movie_id: r.approx_raters for r in ratings.approx_distinct_raters(df).collect()}
+    assert set(counts.values()) == {13.0}
