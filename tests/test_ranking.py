@@ -48,3 +48,21 @@ def test_top_k_numbers_the_best_rows(spark):
     df = spark.createDataFrame([(i, i % 4) for i in range(50)], "id int, score int").repartition(6)
     best = top_k(df, [F.col("score").desc(), F.col("id").asc()], 5).collect()
     assert [(r["rank"], r.id) for r in best] == [(1, 3), (2, 7), (3, 11), (4, 15), (5, 19)]
+
+
+def test_numbering_without_exchange_reuse(spark):
+    rows = _rows(9, 1500)
+    df = spark.createDataFrame(rows, "g int, t int, v int").repartition(6)
+    order = [F.col("t").asc(), F.col("v").asc_nulls_last()]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted((r.g, r.position, r.t, r.v) for r in number_rows_within(df, ["g"], order).collect())
+        total = [r.position for r in number_rows(df, [F.col("g"), *order]).collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    expected = []
+    for g in sorted({r[0] for r in rows}):
+        mine = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2] is None, r[2] or 0))
+        expected += [(g, i + 1, t, v) for i, (_, t, v) in enumerate(mine)]
+    assert got == expected
+    assert sorted(total) == list(range(1, len(rows) + 1))
