@@ -7,6 +7,13 @@ import re
 from pyspark.sql import SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def numbered_folders(spark: SparkSession, root: str, prefix: str, committed_only: bool = True) -> list[int]:
     """Numbers ``n`` of the folders ``<root>/<prefix>=<n>``, ascending.
 

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkyard.functions import logs as L
 from sparkyard.plans.logs import PARSED_COLUMNS, parse_access_log
-from sparkyard.sources.folders import numbered_folders
+from sparkyard.sources.folders import numbered_folders, path_exists
 
 HOUR_MS = 3_600_000
 
@@ -221,8 +221,12 @@ def hourly_status_counts_result(spark: SparkSession, out_dir: str, checkpoint: s
     Open hours are read from the query's state store at its last committed
     trigger, which is how an ended input finalises them.
     """
-    emitted = _hourly_rows(spark.read.schema("hour_s bigint, status int, n bigint").parquet(out_dir))
-    if not final:
+    schema = "hour_s bigint, status int, n bigint"
+    if path_exists(spark, f"{out_dir}/_spark_metadata"):
+        emitted = _hourly_rows(spark.read.schema(schema).parquet(out_dir))
+    else:
+        emitted = _hourly_rows(spark.createDataFrame([], schema))
+    if not final or not path_exists(spark, f"{checkpoint}/state"):
         return emitted
     state = spark.read.format("statestore").load(checkpoint)
     still_open = state.select(

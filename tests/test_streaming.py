@@ -136,3 +136,12 @@ def test_rating_counts_stream_restart(spark, work_dir):
     stream_ratings.start_rating_counts(spark, f"{source}/part=1", table, ck).awaitTermination()
     final = {r.movie_id: (r.n, r.avg_rating) for r in stream_ratings.rating_counts_result(spark, table).collect()}
     assert final == {1: (3, 13 / 3), 2: (1, 4.0), 3: (1, 1.0)}
+
+
+def test_streams_over_an_empty_folder_give_empty_results(spark, work_dir):
+    source = f"{work_dir}/in"
+    os.makedirs(source)
+    stream_logs.start_hourly_status_counts(spark, source, f"{work_dir}/out", f"{work_dir}/ck").awaitTermination()
+    assert stream_logs.hourly_status_counts_result(spark, f"{work_dir}/out", f"{work_dir}/ck").count() == 0
+    stream_logs.start_status_counts(spark, source, f"{work_dir}/t", f"{work_dir}/ck2", query_name="empty").awaitTermination()
+    assert stream_logs.status_counts_result(spark, f"{work_dir}/t").count() == 0
