@@ -1,9 +1,11 @@
 """Structured Streaming jobs over access-log files arriving in a folder.
 
 Files are picked up in arrival (modification-time) order; a trigger takes
-every file that has arrived unless ``files_per_trigger`` caps it.  Each file
-is read whole and split on line feeds, so every line keeps its file name and
-1-based line number and a carriage return inside a line stays part of it.  Every job keeps its progress in a checkpoint folder:
+every file that has arrived unless ``files_per_trigger`` caps it.  Lines are
+split on line feeds only, so a carriage return inside a line stays part of
+it.  The parsed-table job reads each file whole to number its lines; the
+counting jobs use Spark's splittable line reader, so a large file is spread
+over many tasks.  Every job keeps its progress in a checkpoint folder:
 stopping and restarting with the same folder resumes where it left off,
 without losing or double-counting a line.
 
@@ -32,16 +34,25 @@ from sparkyard.sources.folders import numbered_folders, path_exists
 HOUR_MS = 3_600_000
 
 
-def log_line_stream(spark: SparkSession, source_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def log_line_stream(
+    spark: SparkSession, source_dir: str, files_per_trigger: int | None = None, line_numbers: bool = True
+) -> DataFrame:
     """Streaming ``(file_name, line_no, value)`` rows for every line of arriving files.
 
     ``files_per_trigger`` caps the files read by one trigger; by default a
-    trigger takes every file that has arrived.
+    trigger takes every file that has arrived.  Line numbers need each file
+    read whole (one row per file, so a file must stay below 2 GB); with
+    ``line_numbers=False`` files are split into lines by Spark's splittable
+    line reader, any size works, and ``line_no`` is left out.
     """
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(source_dir).select(
+    if not line_numbers:
+        return reader.option("lineSep", "\n").load(source_dir).select(
+            F.col("_metadata.file_name").alias("file_name"), "value"
+        )
+    files = reader.option("wholetext", True).load(source_dir).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
     )
     # A final line feed ends the last line rather than starting an empty one.
@@ -85,7 +96,7 @@ def start_status_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the named running count ``(status, n)`` over the log folder."""
-    lines = log_line_stream(spark, source_dir, files_per_trigger)
+    lines = log_line_stream(spark, source_dir, files_per_trigger, line_numbers=False)
     counts = lines.select(L.status(F.col("value")).alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -182,7 +193,7 @@ def start_hourly_status_counts(
     with the default of one file per trigger, a line is late when it is older
     than the latest event time of the earlier files minus ``lateness``.
     """
-    parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger))
+    parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger, line_numbers=False))
     timed = parsed.where(F.col("timestamp") != "").select(
         L.event_time(F.col("timestamp")).alias("event_time"), "status"
     ).where(F.col("event_time").isNotNull())
