@@ -3,16 +3,16 @@
 Files are picked up in arrival (modification-time) order; a trigger takes
 every file that has arrived unless ``files_per_trigger`` caps it.  Lines are
 split on line feeds only, so a carriage return inside a line stays part of
-it.  The parsed-table job reads each file whole to number its lines; the
-counting jobs use Spark's splittable line reader, so a large file is spread
-over many tasks.  Every job keeps its progress in a checkpoint folder:
+it.  All jobs use Spark's splittable line reader, so a large file is spread
+over many tasks; the parsed-table job numbers lines from each split's offset.  Every job keeps its progress in a checkpoint folder:
 stopping and restarting with the same folder resumes where it left off,
 without losing or double-counting a line.
 
 * :func:`start_status_counts`: running count per HTTP status since the stream
   began, the complete table written on every trigger.
 * :func:`start_logs_to_table`: parsed lines appended to a table, malformed
-  lines to a quarantine table; file sinks make both exactly-once.
+  lines to a quarantine table; per-trigger folders overwritten on retry make
+  both exactly-once.
 * :func:`start_hourly_status_counts`: counts per event-time hour and status;
   a line older than the watermark (latest event time of earlier triggers
   minus the allowance) is dropped, and each hour is appended once, when the
@@ -23,7 +23,7 @@ without losing or double-counting a line.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -121,6 +121,28 @@ def status_counts_result(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- parsed lines and quarantine ----------------------------------------
 
 
+def number_file_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, value)`` for rows of Spark's line reader.
+
+    ``lines`` carries ``_path`` and ``_block`` (the file path and the start of
+    the file split each row came from).  A split is read in order by one
+    task, so within a task the rows of one split are contiguous and ordered:
+    a running id gives each line's index in its split, and a table with one
+    row per split (small, so broadcast) gives the lines of the file's earlier
+    splits.  Files of any size are numbered without reading them whole.
+    """
+    tagged = lines.withColumn("_id", F.monotonically_increasing_id())
+    blocks = tagged.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = tagged.join(F.broadcast(offsets), ["_path", "_block"])
+    return numbered.select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
+        "value",
+    )
+
+
 def start_logs_to_table(
     spark: SparkSession,
     source_dir: str,
@@ -129,27 +151,52 @@ def start_logs_to_table(
     checkpoint: str,
     files_per_trigger: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start two appending queries: well-formed lines and malformed lines.
+) -> StreamingQuery:
+    """Start the query appending well-formed lines and quarantining malformed ones.
 
     A line is malformed when it has no status or no timestamp.  Quarantined
-    rows keep ``file_name``, ``line_no`` and the raw text.
+    rows keep ``file_name``, ``line_no`` and the raw text.  Each trigger
+    writes its rows to ``batch=<id>`` folders of both tables, overwriting on
+    a retry, so every line lands exactly once.
     """
-    parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger).withColumn("raw", F.col("value")))
-    malformed = F.col("status").isNull() | (F.col("timestamp") == "")
-    good = parsed.where(~malformed).select(*PARSED_COLUMNS)
-    bad = parsed.where(malformed).select("file_name", "line_no", F.col("raw").alias("value"))
-    queries = []
-    for frame, target, name in ((good, parsed_dir, "parsed"), (bad, quarantine_dir, "quarantine")):
-        writer = (
-            frame.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", target)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    raw = reader.load(source_dir).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        "value",
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_access_log(number_file_lines(batch).withColumn("raw", F.col("value")))
+        malformed = F.col("status").isNull() | (F.col("timestamp") == "")
+        parsed.where(~malformed).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
+            f"{parsed_dir}/batch={batch_id}"
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        queries.append(writer.start())
-    return queries
+        parsed.where(malformed).select("file_name", "line_no", F.col("raw").alias("value")).write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine_dir}/batch={batch_id}")
+
+    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Rows of every committed ``batch=<id>`` folder of a table written by a stream."""
+    batches = numbered_folders(spark, table_dir, "batch")
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{table_dir}/batch={b}" for b in batches])
+
+
+PARSED_SCHEMA = (
+    "file_name string, line_no int, host string, timestamp string, method string, endpoint string, "
+    "protocol string, status int, content_size int"
+)
+QUARANTINE_SCHEMA = "file_name string, line_no int, value string"
 
 
 # --- hourly counts with a lateness allowance -----------------------------

@@ -71,13 +71,11 @@ def test_status_counts_restart_equals_batch(spark, work_dir):
 def test_logs_to_table_exactly_once_across_restart(spark, work_dir):
     source, parsed, bad, ck = f"{work_dir}/in", f"{work_dir}/parsed", f"{work_dir}/bad", f"{work_dir}/ck"
     _deliver(source, ["f1.log", "f2.log"])
-    for q in stream_logs.start_logs_to_table(spark, source, parsed, bad, ck, files_per_trigger=1):
-        q.awaitTermination()
+    stream_logs.start_logs_to_table(spark, source, parsed, bad, ck, files_per_trigger=1).awaitTermination()
     _deliver(source, ["f3.log", "f4.log"], start=2_000_000)
-    for q in stream_logs.start_logs_to_table(spark, source, parsed, bad, ck):
-        q.awaitTermination()
-    good = spark.read.parquet(parsed)
-    quarantined = spark.read.parquet(bad)
+    stream_logs.start_logs_to_table(spark, source, parsed, bad, ck).awaitTermination()
+    good = stream_logs.read_batches(spark, parsed, stream_logs.PARSED_SCHEMA)
+    quarantined = stream_logs.read_batches(spark, bad, stream_logs.QUARANTINE_SCHEMA)
     assert good.count() + quarantined.count() == sum(len(v) for v in FILES.values())
     batch = logs.parse_access_log(_batch_lines(spark))
     expected = batch.where(F.col("status").isNotNull() & (F.col("timestamp") != ""))
@@ -85,6 +83,26 @@ def test_logs_to_table_exactly_once_across_restart(spark, work_dir):
     assert {(r.file_name, r.line_no) for r in quarantined.collect()} == {("f1.log", 3), ("f3.log", 2)}
 
 
+def test_line_numbers_across_file_splits(spark, work_dir):
+    # A file larger than one split: every line keeps its number within the file.
+    folder = f"{work_dir}/big"
+    os.makedirs(folder)
+    lines = [f"line {i} " + "x" * (i % 50) for i in range(1, 5001)]
+    with open(os.path.join(folder, "big.log"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        raw = spark.read.option("lineSep", "\n").text(folder).select(
+            F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_block"), "value",
+        )
+        assert raw.rdd.getNumPartitions() > 4
+        got = {(r.line_no, r.value) for r in stream_logs.number_file_lines(raw).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {(i + 1, text) for i, text in enumerate(lines)}
+
+
 def test_hourly_counts_drop_late_lines_and_flush_open_hours(spark, work_dir):
     source, out, ck = f"{work_dir}/in", f"{work_dir}/out", f"{work_dir}/ck"
     _deliver(source, ["f1.log", "f2.log"])
