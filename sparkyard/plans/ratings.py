@@ -255,8 +255,13 @@ def approx_distinct_raters(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movie_id").agg(approx_distinct("user_id").alias("approx_raters"))
 
 
-def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """``(movie_id, n, p50, p90)`` from a mergeable quantile summary per movie."""
+def approx_rating_quantiles(ratings: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """``(movie_id, n, p50, p90)`` from a mergeable quantile summary per movie.
+
+    ``accuracy`` 1000 bounds the rank error by 0.1% of a movie's ratings,
+    ten times inside the 1% the report promises, while keeping each movie's
+    summary small.
+    """
     q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
     per_movie = _rated(ratings).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return per_movie.select(
