@@ -35,31 +35,25 @@ HOUR_MS = 3_600_000
 
 
 def log_line_stream(
-    spark: SparkSession, source_dir: str, files_per_trigger: int | None = None, line_numbers: bool = True
+    spark: SparkSession, source_dir: str, files_per_trigger: int | None = None, with_position: bool = False
 ) -> DataFrame:
-    """Streaming ``(file_name, line_no, value)`` rows for every line of arriving files.
+    """Streaming ``(file_name, value)`` rows for every line of arriving files.
 
     ``files_per_trigger`` caps the files read by one trigger; by default a
-    trigger takes every file that has arrived.  Line numbers need each file
-    read whole (one row per file, so a file must stay below 2 GB); with
-    ``line_numbers=False`` files are split into lines by Spark's splittable
-    line reader, any size works, and ``line_no`` is left out.
+    trigger takes every file that has arrived.  Files are split into lines by
+    Spark's splittable line reader, so a large file is read by many tasks.
+    ``with_position`` adds ``_path`` and ``_block`` (the file split a line
+    came from), which :func:`number_file_lines` turns into line numbers.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if not line_numbers:
-        return reader.option("lineSep", "\n").load(source_dir).select(
-            F.col("_metadata.file_name").alias("file_name"), "value"
-        )
-    files = reader.option("wholetext", True).load(source_dir).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
+    position = (
+        [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block")]
+        if with_position
+        else []
     )
-    # A final line feed ends the last line rather than starting an empty one.
-    body = F.regexp_replace(F.col("text"), r"\n\z", "")
-    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n"))
-    numbered = files.select("file_name", F.posexplode(lines).alias("pos", "value"))
-    return numbered.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "value")
+    return reader.load(source_dir).select(*position, F.col("_metadata.file_name").alias("file_name"), "value")
 
 
 # --- running status counts ----------------------------------------------
@@ -96,7 +90,7 @@ def start_status_counts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the named running count ``(status, n)`` over the log folder."""
-    lines = log_line_stream(spark, source_dir, files_per_trigger, line_numbers=False)
+    lines = log_line_stream(spark, source_dir, files_per_trigger)
     counts = lines.select(L.status(F.col("value")).alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -159,15 +153,7 @@ def start_logs_to_table(
     writes its rows to ``batch=<id>`` folders of both tables, overwriting on
     a retry, so every line lands exactly once.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    raw = reader.load(source_dir).select(
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        "value",
-    )
+    raw = log_line_stream(spark, source_dir, files_per_trigger, with_position=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_access_log(number_file_lines(batch).withColumn("raw", F.col("value")))
@@ -240,7 +226,7 @@ def start_hourly_status_counts(
     with the default of one file per trigger, a line is late when it is older
     than the latest event time of the earlier files minus ``lateness``.
     """
-    parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger, line_numbers=False))
+    parsed = parse_access_log(log_line_stream(spark, source_dir, files_per_trigger))
     timed = parsed.where(F.col("timestamp") != "").select(
         L.event_time(F.col("timestamp")).alias("event_time"), "status"
     ).where(F.col("event_time").isNotNull())
