@@ -18,7 +18,8 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str, committed_only
     """Numbers ``n`` of the folders ``<root>/<prefix>=<n>``, ascending.
 
     With ``committed_only`` a folder counts only once Spark's ``_SUCCESS``
-    marker is in it, so a write that failed halfway is never read.
+    marker is in it, or in one of its sub-folders, so a write that failed
+    halfway is never read.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -31,7 +32,28 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str, committed_only
         match = pattern.match(status.getPath().getName())
         if not match:
             continue
-        if committed_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        if committed_only and not (
+            fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            or committed_subfolder(spark, status.getPath().toString()) is not None
+        ):
             continue
         found.append(int(match.group(1)))
     return sorted(found)
+
+
+def committed_subfolder(spark: SparkSession, root: str) -> str | None:
+    """Path of one sub-folder of ``root`` holding Spark's ``_SUCCESS`` marker, if any.
+
+    The first in name order is taken, so every reader picks the same one.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(path)
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+    )
+    return f"{root.rstrip('/')}/{names[0]}" if names else None

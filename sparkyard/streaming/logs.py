@@ -11,8 +11,8 @@ without losing or double-counting a line.
 * :func:`start_status_counts`: running count per HTTP status since the stream
   began, the complete table written on every trigger.
 * :func:`start_logs_to_table`: parsed lines appended to a table, malformed
-  lines to a quarantine table; per-trigger folders overwritten on retry make
-  both exactly-once.
+  lines to a quarantine table; one committed folder per trigger makes both
+  exactly-once.
 * :func:`start_hourly_status_counts`: counts per event-time hour and status;
   a line older than the watermark (latest event time of earlier triggers
   minus the allowance) is dropped, and each hour is appended once, when the
@@ -22,6 +22,8 @@ without losing or double-counting a line.
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sparkyard.functions import logs as L
 from sparkyard.plans.logs import PARSED_COLUMNS, parse_access_log
-from sparkyard.sources.folders import numbered_folders, path_exists
+from sparkyard.sources.folders import committed_subfolder, numbered_folders, path_exists
 
 HOUR_MS = 3_600_000
 
@@ -59,15 +61,26 @@ def log_line_stream(
 # --- running status counts ----------------------------------------------
 
 
-def write_snapshot(table_dir: str):
-    """A ``foreachBatch`` writer keeping each trigger's complete result as ``batch=<id>``.
+def attempt_path(table_dir: str, batch_id: int) -> str:
+    """A new folder for one attempt at writing trigger ``batch_id``'s rows.
 
-    Re-running a batch after a failure overwrites the same folder, so the
-    snapshots are exactly-once.
+    A retried trigger writes a fresh attempt instead of replacing the old
+    one; every attempt of a trigger holds the same rows, because a trigger's
+    input is fixed by its id, and readers take one committed attempt.
     """
+    return f"{table_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def batch_path(spark: SparkSession, table_dir: str, batch_id: int) -> str | None:
+    """The committed attempt of trigger ``batch_id``, or None."""
+    return committed_subfolder(spark, f"{table_dir}/batch={batch_id}")
+
+
+def write_snapshot(table_dir: str):
+    """A ``foreachBatch`` writer keeping each trigger's complete result under ``batch=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        batch.write.mode("errorifexists").parquet(attempt_path(table_dir, batch_id))
 
     return write
 
@@ -77,7 +90,7 @@ def latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame | None:
     batches = numbered_folders(spark, table_dir, "batch")
     if not batches:
         return None
-    return spark.read.parquet(f"{table_dir}/batch={batches[-1]}")
+    return spark.read.parquet(batch_path(spark, table_dir, batches[-1]))
 
 
 def start_status_counts(
@@ -150,20 +163,20 @@ def start_logs_to_table(
 
     A line is malformed when it has no status or no timestamp.  Quarantined
     rows keep ``file_name``, ``line_no`` and the raw text.  Each trigger
-    writes its rows to ``batch=<id>`` folders of both tables, overwriting on
-    a retry, so every line lands exactly once.
+    writes its rows under ``batch=<id>`` in both tables and readers take one
+    committed attempt per trigger, so every line lands exactly once.
     """
     raw = log_line_stream(spark, source_dir, files_per_trigger, with_position=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_access_log(number_file_lines(batch).withColumn("raw", F.col("value")))
         malformed = F.col("status").isNull() | (F.col("timestamp") == "")
-        parsed.where(~malformed).select(*PARSED_COLUMNS).write.mode("overwrite").parquet(
-            f"{parsed_dir}/batch={batch_id}"
+        parsed.where(~malformed).select(*PARSED_COLUMNS).write.mode("errorifexists").parquet(
+            attempt_path(parsed_dir, batch_id)
         )
         parsed.where(malformed).select("file_name", "line_no", F.col("raw").alias("value")).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine_dir}/batch={batch_id}")
+            "errorifexists"
+        ).parquet(attempt_path(quarantine_dir, batch_id))
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -175,7 +188,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     batches = numbered_folders(spark, table_dir, "batch")
     if not batches:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{table_dir}/batch={b}" for b in batches])
+    return spark.read.schema(schema).parquet(*[batch_path(spark, table_dir, b) for b in batches])
 
 
 PARSED_SCHEMA = (

@@ -163,3 +163,16 @@ def test_streams_over_an_empty_folder_give_empty_results(spark, work_dir):
     assert stream_logs.hourly_status_counts_result(spark, f"{work_dir}/out", f"{work_dir}/ck").count() == 0
     stream_logs.start_status_counts(spark, source, f"{work_dir}/t", f"{work_dir}/ck2", query_name="empty").awaitTermination()
     assert stream_logs.status_counts_result(spark, f"{work_dir}/t").count() == 0
+
+
+def test_a_retried_trigger_is_read_once(spark, work_dir):
+    rows = spark.createDataFrame([(200, 3), (None, 1)], "status int, n bigint")
+    write = stream_logs.write_snapshot(f"{work_dir}/snap")
+    write(rows, 0)
+    write(rows, 1)
+    write(rows, 1)  # the same trigger written again after a failure
+    assert bag(stream_logs.latest_snapshot(spark, f"{work_dir}/snap").collect()) == bag(rows.collect())
+    for _ in range(2):
+        rows.write.parquet(stream_logs.attempt_path(f"{work_dir}/tab", 7))
+    read = stream_logs.read_batches(spark, f"{work_dir}/tab", "status int, n bigint")
+    assert bag(read.collect()) == bag(rows.collect())
