@@ -99,6 +99,12 @@ SELECT word, COUNT(*) AS n FROM (
 WHERE word <> '' GROUP BY word ORDER BY n, word
 """
 
+WORD_COUNT_UNICODE_WITH_EMPTY_SQL = r"""
+SELECT word, COUNT(*) AS n FROM (
+  SELECT UNNEST(REGEXP_SPLIT_TO_ARRAY(LOWER(value), '[^\pL\p{Nd}_]+')) AS word FROM book_lines)
+GROUP BY word ORDER BY n, word
+"""
+
 WORD_COUNT_ASCII_SQL = r"""
 SELECT word, COUNT(*) AS n FROM (
   SELECT LOWER(UNNEST(REGEXP_SPLIT_TO_ARRAY(value, '[^A-Za-z0-9_]+'))) AS word FROM book_lines)
@@ -135,6 +141,10 @@ def word_count_unicode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_unicode(_lines(spark, data_dir))
 
 
+def word_count_unicode_with_empty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_count_unicode(_lines(spark, data_dir), keep_empty=True)
+
+
 def word_count_ascii_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_ascii(_lines(spark, data_dir))
 

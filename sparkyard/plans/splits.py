@@ -101,6 +101,13 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
         ORDER BY rated_at NULLS LAST, movie_id, rating NULLS LAST) AS position FROM ratings)
 """
 
+HOLDOUT_SECOND_SLICE_SQL = """
+SELECT user_id, movie_id, rating, rated_at, CAST(position AS INTEGER) AS position,
+       CASE WHEN position BETWEEN 11 AND 20 THEN 'test' ELSE 'train' END AS split
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id
+        ORDER BY rated_at NULLS LAST, movie_id, rating NULLS LAST) AS position FROM ratings)
+"""
+
 KFOLD_SPLIT_SQL = """
 WITH p AS (SELECT user_id, movie_id, rating, rated_at,
                   ROW_NUMBER() OVER (ORDER BY rated_at NULLS LAST, user_id, movie_id, rating NULLS LAST) AS pos,
@@ -124,6 +131,11 @@ def holdout_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_per_user(read_table(spark, data_dir, "ratings"))
 
 
+def holdout_second_slice_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 11th to 20th ratings in time order as test: the second hold-out slice."""
+    return holdout_per_user(read_table(spark, data_dir, "ratings"), 11, 20)
+
+
 def kfold_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return kfold_split(read_table(spark, data_dir, "ratings"))
 
