@@ -29,6 +29,12 @@ FROM purchases GROUP BY customer_id ORDER BY total_spend DESC NULLS LAST, custom
 """
 
 
+CUSTOMER_SPEND_ROUNDED_SQL = """
+SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_spend
+FROM purchases GROUP BY customer_id ORDER BY total_spend ASC NULLS LAST, customer_id
+"""
+
+
 def customer_spend_sql(spark: SparkSession, purchases: DataFrame, view: str = "purchases") -> DataFrame:
     """The same report written in SQL over a named view."""
     purchases.createOrReplaceTempView(view)
@@ -68,6 +74,11 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend(read_table(spark, data_dir, "purchases"))
 
 
+def customer_spend_rounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per customer to two places, smallest first: the ascending form of the report."""
+    return customer_spend(read_table(spark, data_dir, "purchases"), ascending=True)
+
+
 def customer_spend_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_spend_sql(spark, read_table(spark, data_dir, "purchases"))
 
