@@ -4,9 +4,10 @@ Files are picked up in arrival (modification-time) order; a trigger takes
 every file that has arrived unless ``files_per_trigger`` caps it.  Lines are
 split on line feeds only, so a carriage return inside a line stays part of
 it.  All jobs use Spark's splittable line reader, so a large file is spread
-over many tasks; the parsed-table job numbers lines from each split's offset.  Every job keeps its progress in a checkpoint folder:
-stopping and restarting with the same folder resumes where it left off,
-without losing or double-counting a line.
+over many tasks; the parsed-table job numbers lines from each split's
+offset.  Every job keeps its progress in a checkpoint folder: stopping and
+restarting with the same folder resumes where it left off, without losing or
+double-counting a line.
 
 * :func:`start_status_counts`: running count per HTTP status since the stream
   began, the complete table written on every trigger.
