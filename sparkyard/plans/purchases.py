@@ -48,14 +48,24 @@ def customer_spend_sql(spark: SparkSession, purchases: DataFrame, view: str = "p
 
 
 def customer_order_summary(purchases: DataFrame) -> DataFrame:
-    """``(customer_id, lines, refunds, gross, net, distinct_items)`` per customer."""
+    """``(customer_id, lines, refunds, gross, net, distinct_items)`` per customer.
+
+    Lines are first reduced to one row per (customer, item), so distinct
+    items are a plain count and no row is duplicated to count them.
+    """
     amount = money(F.col("amount"))
-    return purchases.groupBy("customer_id").agg(
+    per_item = purchases.groupBy("customer_id", "item_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(amount < 0, F.lit(1))).alias("refunds"),
-        F.coalesce(F.sum(F.when(amount > 0, amount)), F.lit(0)).cast("decimal(18,2)").alias("gross"),
-        F.sum(amount).cast("decimal(18,2)").alias("net"),
-        F.countDistinct("item_id").alias("distinct_items"),
+        F.sum(F.when(amount > 0, amount)).alias("gross"),
+        F.sum(amount).alias("net"),
+    )
+    return per_item.groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("refunds").alias("refunds"),
+        F.coalesce(F.sum("gross"), F.lit(0)).cast("decimal(18,2)").alias("gross"),
+        F.sum("net").cast("decimal(18,2)").alias("net"),
+        F.count("item_id").alias("distinct_items"),
     )
 
 

@@ -225,16 +225,25 @@ SELECT r.user_id, r.movie_id, r.rating, r.rated_at, m.title FROM ratings r LEFT
 
 
 def ratings_per_month(ratings: DataFrame) -> DataFrame:
-    """``(month, n, raters, avg_rating)`` by calendar month of ``rated_at``."""
+    """``(month, n, raters, avg_rating)`` by calendar month of ``rated_at``.
+
+    Rows are first reduced to one per (month, user), so distinct raters are
+    a plain count and no row is duplicated to count them.
+    """
     dated = ratings.where(F.col("rated_at").isNotNull()).select(
         F.trunc(F.to_date("rated_at"), "month").alias("month"), "user_id", "rating"
     )
+    per_user = dated.groupBy("month", "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("rating").cast("bigint")).alias("total"),
+        F.count("rating").alias("rated"),
+    )
     return (
-        dated.groupBy("month")
+        per_user.groupBy("month")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.countDistinct("user_id").alias("raters"),
-            F.avg("rating").alias("avg_rating"),
+            F.sum("n").alias("n"),
+            F.count(F.lit(1)).alias("raters"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("rated")).alias("avg_rating"),
         )
         .orderBy("month")
     )

@@ -55,12 +55,18 @@ def station_min_temp_lines(obs: DataFrame) -> DataFrame:
 
 
 def station_temp_range(obs: DataFrame) -> DataFrame:
-    """``(station_id, min_f, max_f, days)``: extremes and distinct reporting days."""
+    """``(station_id, min_f, max_f, days)``: extremes and distinct reporting days.
+
+    Readings are first reduced to one row per (station, day), so the days are
+    a plain count.
+    """
     readings = obs.where(F.col("measure").isin("TMIN", "TMAX") & is_reading(F.col("value")))
-    per_station = readings.groupBy("station_id").agg(
+    per_day = readings.groupBy("station_id", "obs_date").agg(
         F.min(F.when(F.col("measure") == "TMIN", F.col("value"))).alias("lo"),
         F.max(F.when(F.col("measure") == "TMAX", F.col("value"))).alias("hi"),
-        F.countDistinct("obs_date").alias("days"),
+    )
+    per_station = per_day.groupBy("station_id").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.count(F.lit(1)).alias("days")
     )
     return per_station.select(
         "station_id",
