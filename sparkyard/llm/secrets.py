@@ -1,0 +1,137 @@
+"""Secrets in text: stated formats, and strings that follow a learned credential grammar.
+
+The stated formats come first: assignments to a secret's name, access keys and
+long hexadecimal strings.  What they find is labelled by its format and serves
+as examples from which a probabilistic automaton is inferred per format.  Every
+other string that could be a credential is then scored by the automata; those as
+likely as real examples are added to the findings.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sparkyard.llm.grammar import Automaton
+from sparkyard.llm.tokens import utf8_texts
+from sparkyard.session import cut_lineage
+
+ASSIGN = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
+)
+ACCESS = re.compile(r"AKIA[A-Z0-9]+")
+HEX = re.compile(r"[0-9a-f]{32,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+
+# Stated formats in the order of their findings; a learned one comes last.
+KINDS = ("assign", "access", "hex")
+LEARNED = "format"
+# Examples per format from which its automaton is inferred.
+EXAMPLES = 400
+
+_SPANS = "spans array<struct<kind:string,start:int,end:int,value:string>>"
+
+
+def stated_spans(text: str) -> Iterator[tuple[str, int, int, str]]:
+    """``(kind, start, end, value)`` of the stated formats; positions count code points.
+
+    ``value`` is the credential itself, without the name it is assigned to.
+    """
+    if ":" in text or "=" in text:
+        for m in ASSIGN.finditer(text):
+            if len(m[2]) >= 8:
+                yield "assign", m.start(), m.end(), m[2]
+    if "AKIA" in text:
+        for m in ACCESS.finditer(text):
+            if len(m[0]) >= 16:
+                yield "access", m.start(), m.end(), m[0]
+    for m in HEX.finditer(text):
+        yield "hex", m.start(), m.end(), m[0]
+
+
+def _text_spans(text: str) -> list[dict]:
+    """The stated findings, and under the learned kind every other candidate, by start and kind."""
+    found = sorted(stated_spans(text), key=lambda s: (s[1], KINDS.index(s[0])))
+    taken = [(start, end) for _, start, end, _ in found]
+    for m in CANDIDATE.finditer(text):
+        value = m[0]
+        if any(c.isdigit() for c in value) and not any(a < m.end() and m.start() < b for a, b in taken):
+            found.append((LEARNED, m.start(), m.end(), value))
+    found.sort(key=lambda s: (s[1], (*KINDS, LEARNED).index(s[0])))
+    return [dict(zip(("kind", "start", "end", "value"), span)) for span in found]
+
+
+def _has_kind(kind: str | Column) -> Column:
+    return F.exists("spans", lambda s: s["kind"] == kind)
+
+
+def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``(doc_id, spans)``: one row per row of ``docs``.
+
+    A span has ``kind``, ``start``, ``end`` (exclusive) and ``value``; spans are
+    in order of start, then kind.  Null and empty texts have none.  Null and
+    repeated ids give a row each.  Without examples of any stated format
+    nothing is learned and only stated formats are found.
+    """
+    rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
+        for batch in batches:
+            spans = [_text_spans(t.decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], names=["doc_id", "spans"])
+
+    scanned = cut_lineage(rows.mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SPANS}"), "secret-spans")
+    likely = _likely(learn_formats(scanned))
+    candidates = F.filter("spans", lambda s: s["kind"] == LEARNED)
+    scores = F.when(_has_kind(LEARNED), likely(F.transform(candidates, lambda s: s["value"])))
+    return scanned.withColumn("likely", scores).select(
+        "doc_id",
+        F.filter("spans", lambda s: (s["kind"] != LEARNED) | F.array_contains("likely", s["value"])).alias("spans"),
+    )
+
+
+def learn_formats(scanned: DataFrame, examples: int = EXAMPLES) -> list[tuple[Automaton, float]]:
+    """An automaton per stated format and the least score of a likely credential.
+
+    Each is inferred from up to ``examples`` distinct credentials, those with the
+    smallest hashes.  The threshold is what 99 of 100 further examples reach.
+    """
+    learned = []
+    values = scanned.select(F.explode("spans").alias("s")).select("s.kind", "s.value")
+    for kind in KINDS:
+        distinct = values.where(F.col("kind") == kind).distinct()
+        sample = [r["value"] for r in distinct.orderBy(F.xxhash64("value"), "value").limit(2 * examples).collect()]
+        if len(sample) >= 20:
+            automaton = Automaton(sample[::2])
+            scores = sorted(automaton.score(v) for v in sample[1::2])
+            learned.append((automaton, scores[len(scores) // 100]))
+    return learned
+
+
+def _likely(formats: list[tuple[Automaton, float]]):
+    @F.udf("array<string>", useArrow=True)
+    def likely(values):
+        return [v for v in values or [] if any(a.score(v) >= least for a, least in formats)]
+
+    return likely
+
+
+def redact(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """``docs`` with each secret in ``text`` replaced by ``mask``; all rows and columns stay.
+
+    Only the credential is masked, not the name it is assigned to.  Rows that
+    share an id share the strings to mask.
+    """
+    values = found.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.flatten(F.collect_set(F.transform("spans", lambda s: s["value"]))).alias("_values")
+    )
+    # Longer ones first, so that no mask leaves the end of a longer secret behind.
+    ordered = F.reverse(F.array_sort(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
+    masked = F.aggregate(ordered, docs[text], lambda t, v: F.replace(t, v["v"], F.lit(mask)))
+    joined = docs.join(values, docs[doc_id].eqNullSafe(F.col("_id")), "left")
+    return joined.withColumn(text, F.when(F.col("_values").isNull(), docs[text]).otherwise(masked)).select(*docs.columns)
