@@ -15,7 +15,7 @@ from sparkyard.llm.exact_dedup import drop_duplicates, exact_duplicates
 from sparkyard.llm.jobs import tokenizer_file
 from sparkyard.llm.language import identify_languages, keep_accepted
 from sparkyard.llm.packing import pack_documents
-from sparkyard.llm.secrets import find_secrets, redact
+from sparkyard.llm.credentials import find_secrets, redact
 from sparkyard.llm.simhash import keep_representatives, near_duplicates
 from sparkyard.session import cut_lineage
 from sparkyard.sources.tables import read_table

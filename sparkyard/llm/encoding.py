@@ -14,12 +14,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkyard.llm.tokens import ChunkMemory, WordTokenizer, read_whole, utf8_texts
+from sparkyard.llm.tokens import ChunkMemory, WordTokenizer, keep_in_worker, read_whole, utf8_texts
 
 _NO_MERGE = 1 << 62
 _POSITIONS = 1 << 32
@@ -120,23 +121,30 @@ def _digests(ids: bytes, decoded: bytes) -> tuple:
     return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
 
+def _chunk_memory(tokenizer_json: str) -> ChunkMemory:
+    """Remembers the ids of a chunk and the text they decode to."""
+    import numpy as np
+
+    model = MergeTreeEncoder(tokenizer_json)
+    words = WordTokenizer(tokenizer_json, model.encode)
+    token_of = {i: t for t, i in {**model.ids, **words.special}.items()}
+
+    def both(chunks: list[bytes]) -> list[tuple[bytes, bytes]]:
+        ids = words.encode(chunks)
+        return [(i, " ".join(map(token_of.__getitem__, np.frombuffer(i, "<u4").tolist())).encode()) for i in ids]
+
+    return ChunkMemory(both)
+
+
 def _encoded(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str, columns: str, result) -> DataFrame:
     spark = docs.sparkSession
     source = spark.sparkContext.broadcast(read_whole(spark, tokenizer_path))
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
-        model = MergeTreeEncoder(source.value)
-        words = WordTokenizer(source.value, model.encode)
-        token_of = {i: t for t, i in {**model.ids, **words.special}.items()}
+    key = uuid.uuid4().hex
 
-        def both(chunks: list[bytes]) -> list[tuple[bytes, bytes]]:
-            ids = words.encode(chunks)
-            return [(i, " ".join(map(token_of.__getitem__, np.frombuffer(i, "<u4").tolist())).encode()) for i in ids]
-
-        memory = ChunkMemory(both)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = keep_in_worker(key, lambda: _chunk_memory(source.value))
         for batch in batches:
             made = []
             for value in utf8_texts(batch.column("text")):

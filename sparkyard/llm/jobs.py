@@ -17,7 +17,7 @@ from sparkyard.llm.language import identify_languages
 from sparkyard.llm.matrices import packed_matrices
 from sparkyard.llm.packing import pack_documents
 from sparkyard.llm.quality import passes, rule_ledger
-from sparkyard.llm.secrets import KINDS, find_secrets
+from sparkyard.llm.credentials import KINDS, find_secrets
 from sparkyard.llm.simhash import near_duplicates
 from sparkyard.llm.toxicity import score_toxicity
 from sparkyard.llm.warc import captures, read_records, write_archives

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkyard.llm.deobfuscate import letter_trigrams
-from sparkyard.llm.tokens import ChunkMemory, utf8_texts
+from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, utf8_texts
 from sparkyard.session import cut_lineage
 
 # Labelled texts to learn from at most: those with the smallest hashes.
@@ -76,9 +77,9 @@ def _text_evidence(rows: DataFrame, model: dict[str, dict[str, float]], language
     schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in others)
     schema += ", n_words int, likelihoods array<double>"
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
+    key = uuid.uuid4().hex
 
+    def remembered() -> ChunkMemory:
         models = shared.value
         packed = f"<{len(models)}f"
 
@@ -95,17 +96,23 @@ def _text_evidence(rows: DataFrame, model: dict[str, dict[str, float]], language
                 found.append(struct.pack(packed, *map(sum, zip(*chances))) if chances else b"")
             return found
 
-        memory = ChunkMemory(likelihoods)
+        return ChunkMemory(likelihoods)
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import numpy as np
+
+        memory = keep_in_worker(key, remembered)
+        n_languages = len(languages)
         for batch in batches:
             counts, values = [], []
             for text in utf8_texts(batch.column("text")):
                 if b"<" in text:
                     text = _MARKUP.sub(b" ", text)
                 words = list(set(text.decode("utf-8", "replace").split()))
-                by_word = np.frombuffer(b"".join(memory.values(words)), "<f4").reshape(-1, len(models))
+                by_word = np.frombuffer(b"".join(memory.values(words)), "<f4").reshape(-1, n_languages)
                 n = len(by_word)
                 counts.append(n)
-                values.append((by_word.sum(axis=0, dtype=float) * min(1.0, _EFFECTIVE_WORDS / n) if n else np.zeros(len(models))).tolist())
+                values.append((by_word.sum(axis=0, dtype=float) * min(1.0, _EFFECTIVE_WORDS / n) if n else np.zeros(n_languages)).tolist())
             columns = [*(batch.column(c) for c in others), pa.array(counts, pa.int32()), pa.array(values, pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, names=[*others, "n_words", "likelihoods"])
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkyard.llm.pieces import token_pieces
+from sparkyard.llm.pieces import token_pieces, unpack_piece
 from sparkyard.llm.placement import best_fit_decreasing, place, rank_within
 from sparkyard.session import cut_lineage
 
@@ -55,7 +55,7 @@ def packed_matrices(
     order = [F.col(c) for c in ("doc_id", "piece", "start", "ids_crc32")]
     placed = place(rank_within(pieces, "length", order), best_fit_decreasing(counts, capacity))
     rows = placed.select(
-        F.expr(f"sequence_id div {rows_per_matrix}").alias("matrix_id"), "sequence_id", "offset", "doc_id", "start", "ids"
+        F.expr(f"sequence_id div {rows_per_matrix}").alias("matrix_id"), "sequence_id", "offset", "doc_id", "start", "length", "ids"
     )
     schema = _SCHEMA.format(id=rows.schema["doc_id"].dataType.simpleString())
     names = [column.split()[0] for column in schema.split(", ")]
@@ -87,12 +87,12 @@ def _matrix(pieces: pa.Table, capacity: int, pad_id: int) -> tuple:
             owners.append(None)
             before.append(None)
 
-    columns = (pieces[c].to_pylist() for c in ("offset", "doc_id", "start", "ids"))
-    for r, offset, owner, start, part in zip(row.tolist(), *columns):
+    columns = (pieces[c].to_pylist() for c in ("offset", "doc_id", "start", "length", "ids"))
+    for r, offset, owner, start, length, part in zip(row.tolist(), *columns):
         at = r * capacity + offset
         pad(at)
-        filled = at + len(part) // 2
-        ids[at:filled] = np.frombuffer(part, "<u2")
+        filled = at + length
+        ids[at:filled] = unpack_piece(part, length)
         positions[at:filled] = np.arange(filled - at)
         starts.append(at)
         owners.append(owner)

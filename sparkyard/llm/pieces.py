@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkyard.llm.tokens import ChunkMemory, library_encoder, pack_ids, read_whole, utf8_texts
+from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, library_encoder, pack_ids, read_whole, utf8_texts
 
 
 def token_pieces(
@@ -24,18 +25,20 @@ def token_pieces(
 
     A document is its tokens and ``end_id``; only one longer than ``capacity``
     is cut, into full pieces and a rest.  ``ids`` are little-endian unsigned
-    16-bit integers; the checksum is over 32-bit ones.  A null text is empty and gives one piece of one token.
+    16-bit integers, compressed (:func:`unpack_piece`); the checksum is over
+    32-bit ones.  A null text is empty and gives one piece of one token.
     """
     spark = docs.sparkSession
     source = spark.sparkContext.broadcast(read_whole(spark, tokenizer_path))
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+    key = uuid.uuid4().hex
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
     schema += ", ids binary" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        memory = ChunkMemory(library_encoder(source.value))
+        memory = keep_in_worker(key, lambda: ChunkMemory(library_encoder(source.value)))
         end, step = pack_ids([end_id]), 4 * capacity
         for batch in batches:
             owners, piece, start, length, crc, parts = [], [], [], [], [], []
@@ -49,7 +52,7 @@ def token_pieces(
                     length.append(len(part) // 4)
                     crc.append(zlib.crc32(part))
                     if with_ids:
-                        parts.append(np.frombuffer(part, "<u4").astype("<u2").tobytes())
+                        parts.append(pa.compress(np.frombuffer(part, "<u4").astype("<u2").tobytes(), "zstd", asbytes=True))
             columns = [
                 batch.column("doc_id").take(pa.array(owners, pa.int64())),
                 pa.array(piece, pa.int32()),
@@ -60,3 +63,10 @@ def token_pieces(
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)])
 
     return rows.mapInArrow(cut, schema)
+
+
+def unpack_piece(ids: bytes, length: int):
+    """The ids of a piece of ``length`` tokens as a numpy array."""
+    import numpy as np
+
+    return np.frombuffer(pa.decompress(ids, 2 * length, "zstd", asbytes=True), "<u2")

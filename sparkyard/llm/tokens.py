@@ -15,12 +15,13 @@ import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
-MEMORY_CHUNKS = 300_000
+MEMORY_CHUNKS = 400_000
 
 
 class ChunkMemory:
@@ -46,6 +47,22 @@ class ChunkMemory:
         return found
 
 
+# What this Python worker keeps from task to task, by key.
+_kept: dict[str, object] = {}
+
+
+def keep_in_worker(key: str, make: Callable[[], object]):
+    """What ``make`` gives, made once in each Python worker that Spark uses again.
+
+    ``key`` names one value of one job; only the two latest are kept.
+    """
+    if key not in _kept:
+        while len(_kept) > 1:
+            del _kept[next(iter(_kept))]
+        _kept[key] = make()
+    return _kept[key]
+
+
 def utf8_texts(column: pa.Array) -> Iterator[bytes]:
     """The texts of an Arrow string column as UTF-8, one at a time; null is empty."""
     if isinstance(column, pa.ChunkedArray):
@@ -84,28 +101,29 @@ class WordTokenizer:
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self._words = ChunkMemory(lambda words: [pack_ids(encode_word(byte_letters(w))) for w in words])
 
-    def _plain(self, text: str) -> bytes:
+    def _plain(self, text: str) -> list[bytes]:
+        """Ids of each part of ``text`` between blanks."""
         if self._nfc and not text.isascii():
             text = unicodedata.normalize("NFC", text)
         if self._lower:
             # Letter by letter: no special form of sigma at the end of a word.
             text = text.replace("\u03a3", "\u03c3").lower()
-        return b"".join(self._words.values(self._find(text)))
+        found = list(map(self._find, text.split(" ")))
+        ids = iter(self._words.values([word for words in found for word in words]))
+        return [next(ids) if len(words) == 1 else b"".join(islice(ids, len(words))) for words in found]
+
+    def _with_special(self, text: str) -> bytes:
+        parts = self._cut.split(text)
+        return b"".join(pack_ids([self.special[p]]) if p in self.special else self._plain(p)[0] for p in parts)
 
     def encode(self, chunks: list[bytes]) -> list[bytes]:
-        """Ids of each chunk, little-endian unsigned 32-bit."""
-        done = []
-        for chunk in chunks:
-            text = chunk.decode("utf-8", "replace")
-            if self.special and "<" in text and self._cut.search(text):
-                ids = b""
-                for part in self._cut.split(text):
-                    special = self.special.get(part)
-                    ids += self._plain(part) if special is None else pack_ids([special])
-                done.append(ids)
-            else:
-                done.append(self._plain(text))
-        return done
+        """Ids of each chunk, little-endian unsigned 32-bit; a chunk holds no blanks."""
+        if not chunks:
+            return []
+        text = b" ".join(chunks).decode("utf-8", "replace")
+        if self.special and self._cut.search(text):
+            return [self._with_special(part) for part in text.split(" ")]
+        return self._plain(text)
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:

@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkyard.llm.deobfuscate import Restorer, features, letter_trigrams, spaced_words
-from sparkyard.llm.tokens import ChunkMemory, utf8_texts
+from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, utf8_texts
 from sparkyard.session import cut_lineage
 
 # Labelled rows used at most: those with the smallest hashes of their ids.
@@ -92,7 +93,9 @@ def _evidence(rows: DataFrame, model, markers: dict[str, float]) -> DataFrame:
     schema = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in others) + ", evidence double"
     shared = rows.sparkSession.sparkContext.broadcast(markers)
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    key = uuid.uuid4().hex
+
+    def remembered() -> ChunkMemory:
         restorer, weights = Restorer(model.value), shared.value
         known = frozenset(weights)
 
@@ -100,7 +103,10 @@ def _evidence(rows: DataFrame, model, markers: dict[str, float]) -> DataFrame:
             found = known.intersection(features(restorer.restore(word)))
             return max(map(weights.__getitem__, found)) if found else 0.0
 
-        memory = ChunkMemory(lambda words: list(map(weight, words)))
+        return ChunkMemory(lambda words: list(map(weight, words)))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = keep_in_worker(key, remembered)
         for batch in batches:
             found = [max(memory.values(_words(t)), default=0.0) for t in utf8_texts(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(found, pa.float64())], names=[*others, "evidence"])
