@@ -15,11 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.session import scratch_path
+from sparkyard.session import cut_lineage, scratch_path
 from sparkyard.streaming.logs import attempt_path, read_batches
 
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; many small stores would otherwise reserve megabytes each.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_spaces(text: Column) -> Column:
@@ -48,15 +51,17 @@ def digest_groups(spark: SparkSession, keyed_path: str, schema, work_path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.parquet(attempt_path(updates, batch_id))
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_STORE}
+    for name, value in _STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (
             state.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", f"{work_path}/state").trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     # A digest's group only grows: its largest update is the last one.
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in state.schema)
@@ -101,7 +106,12 @@ def exact_duplicates(
 def _compare_bytes(rows: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> None:
     """Raise an error if a text differs from the one that stays for its digest."""
     shared = groups.where(F.col("group_size") > 1).select("digest", "keep")
-    hits = rows.withColumn("digest", digest(F.col("body"))).join(shared, "digest")
+    # Short keys of the shared digests tell which few texts to look at; written first,
+    # so that Spark knows their size before it plans the join with the texts.
+    short = cut_lineage(shared.select(F.xxhash64("digest").alias("_short")), "shared-digests")
+    keyed = rows.withColumn("digest", digest(F.col("body")))
+    hits = keyed.join(short, F.xxhash64("digest") == F.col("_short"), "left_semi").join(shared, "digest")
+    hits = cut_lineage(hits, "shared-texts")
     stays = hits.where(F.col("doc_id").eqNullSafe(F.col("keep.id")) & (F.col("n_chars") == F.col("keep.n_chars")))
     first = stays.dropDuplicates(["digest"]).select("digest", F.col("body").alias("kept_body"))
     if hits.join(first, "digest").where(F.col("body") != F.col("kept_body")).limit(1).count():
