@@ -5,9 +5,9 @@
   the frontier moves between levels: it is joined to the cached edge table,
   new vertices are those not yet visited, and every level is written once to
   the shared checkpoint folder, so a lost executor costs one level, not the
-  whole search.  The level's size and the target test are read back in one
-  small job.  The frontier is broadcast while its row count is below a bound
-  and shuffled beyond it.
+  whole search.  The level's size and the target test are observed while it
+  is written.  Levels are written tables, so Spark knows their sizes and
+  chooses between broadcasting and shuffling them.
 * :func:`connected_components` alternates the large-star and small-star
   rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), until every vertex points straight at the least id of its
@@ -24,19 +24,12 @@ from pyspark.sql import functions as F
 
 from sparkyard.session import cut_lineage, cut_lineage_measured
 
-# Largest frontier or visited set that is broadcast: 2M ids are ~16 MB.
-BROADCAST_ROWS = 2_000_000
-
 
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``(hero_id, degree)``: non-NULL ``dst`` entries per ``src``, 0 when none."""
     return edges.groupBy(F.col("src").alias("hero_id")).agg(F.count("dst").alias("degree"))
 
 
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
-
 @dataclass
 class Separation:
     distance: int | None
@@ -60,14 +53,13 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: in
         frontier = spark.createDataFrame([(source,)], "id bigint")
         frontier_rows = 1
         visited = frontier
-        visited_rows = 1
         yield 0, frontier, frontier_rows, target == source
         if target is not None and target == source:
             return
         for depth in range(1, max_depth + 1):
-            reached = links.join(_sized(frontier, frontier_rows), links["src"] == frontier["id"])
+            reached = links.join(frontier, links["src"] == frontier["id"])
             fresh = reached.select(F.col("dst").alias("id")).distinct()
-            fresh = fresh.join(_sized(visited, visited_rows), "id", "left_anti")
+            fresh = fresh.join(visited, "id", "left_anti")
             found = -1 if target is None else target
             frontier, stats = cut_lineage_measured(
                 fresh,
@@ -83,7 +75,6 @@ def bfs_levels(spark: SparkSession, edges: DataFrame, source: int, max_depth: in
             if has_target:
                 return
             visited = visited.unionByName(frontier)
-            visited_rows += frontier_rows
     finally:
         links.unpersist()
 

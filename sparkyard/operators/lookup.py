@@ -1,52 +1,16 @@
-"""Attaching a label from a small dimension table.
-
-:func:`attach_label` is the join route: a left join on the key, which Spark
-broadcasts when the dimension's size estimate is small and shuffles
-otherwise.  :func:`lookup_label` is the UDF route: the dimension is counted,
-and only if it has at most ``max_entries`` rows is it shipped to the
-executors once as a broadcast dictionary and applied by an Arrow-batched
-pandas UDF; a larger dimension falls back to the join, so nothing unbounded
-is ever collected.  Both give NULL for a key the dimension lacks; dimension
-keys must be unique.
-"""
+"""Attaching a label from a dimension table."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-# Largest dimension shipped as a dictionary: 200k short labels are a few MB.
-MAX_ENTRIES = 200_000
 
 
 def attach_label(df: DataFrame, key: str, dim: DataFrame, dim_key: str, label: str) -> DataFrame:
-    """``df`` with ``label`` from ``dim`` joined on ``key = dim_key``."""
-    names = dim.select(F.col(dim_key).alias(key), F.col(label))
-    return df.join(names, key, "left")
-
-
-def _lookup_udf(mapping):
-    @F.pandas_udf(StringType())
-    def lookup(keys: pd.Series) -> pd.Series:
-        table = mapping.value
-        return keys.map(lambda k: table.get(None if pd.isna(k) else int(k)))
+    """``df`` with ``label`` from ``dim`` where ``key = dim_key``; NULL for a key the dimension lacks.
 
-    return lookup
-
-
-def lookup_label(
-    df: DataFrame, key: str, dim: DataFrame, dim_key: str, label: str, max_entries: int = MAX_ENTRIES
-) -> DataFrame:
-    """``df`` with ``label`` looked up per row from a broadcast dictionary of ``dim``.
-
-    Integer keys only.  Beyond ``max_entries`` dimension rows the join route
-    is used instead.
+    Dimension keys must be unique.  Spark broadcasts a small dimension and
+    shuffles a large one.
     """
-    pairs = dim.select(F.col(dim_key).cast("bigint").alias("k"), F.col(label).alias("v"))
-    if pairs.limit(max_entries + 1).count() > max_entries:
-        return attach_label(df, key, dim, dim_key, label)
-    mapping = {row.k: row.v for row in pairs.toLocalIterator() if row.k is not None}
-    shared = df.sparkSession.sparkContext.broadcast(mapping)
-    return df.withColumn(label, _lookup_udf(shared)(F.col(key)))
+    names = dim.select(F.col(dim_key).alias(key), F.col(label))
+    return df.join(names, key, "left")

@@ -57,12 +57,16 @@ def merge_into(
     version tuple.
     """
     columns = list(keys) + list(versions) + list(values)
+    # A folder that a failed merge left half-written keeps its number.  Listed before the
+    # table is read: if another merge commits meanwhile, the write below meets its folder
+    # and fails instead of hiding it.
+    started = numbered_folders(spark, table_path, "version", committed_only=False)
     incoming = batch.select(*columns)
-    current = read_current(spark, table_path)
+    committed = table_versions(spark, table_path)
+    current = spark.read.parquet(f"{table_path.rstrip('/')}/version={committed[-1]}") if committed else None
     merged_input = incoming if current is None else current.select(*columns).unionByName(incoming)
     merged = latest_per_key(merged_input, keys, versions, values)
-    versions_now = table_versions(spark, table_path)
-    next_version = (versions_now[-1] + 1) if versions_now else 1
+    next_version = max(started, default=0) + 1
     target = f"{table_path.rstrip('/')}/version={next_version}"
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

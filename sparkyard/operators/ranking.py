@@ -25,17 +25,6 @@ from sparkyard.session import cut_lineage
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def _shared(df: DataFrame, label: str) -> DataFrame:
-    """``df`` made safe to read from two branches of one plan.
-
-    Both branches must see the same range partitions.  Spark's exchange reuse
-    (on by default) runs the shuffle once for both; when it is switched off
-    the rows are written once to the checkpoint folder instead.
-    """
-    reuse = df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower()
-    return df if reuse == "true" else cut_lineage(df, label)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered ``1..k`` in ``rank_col``.
 
@@ -71,12 +60,9 @@ def number_rows(
     columns in ``order`` when ties must be broken by content.  With
     ``total_col`` every row also carries the total row count.
     """
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range shuffle differently in the two branches that read it: partition
-    # indexes must mean the same thing in the offsets and in the rows.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = _shared(
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Written once, because the offsets and the rows must see the same partitions.
+    tagged = cut_lineage(
         ranged.withColumn("_mid", F.monotonically_increasing_id()).select(
             "*",
             F.shiftright(F.col("_mid"), _ROW_BITS).alias("_part"),
@@ -115,7 +101,7 @@ def number_rows_within(
     group's first global position is subtracted.  The join back on the group
     key is skew-tolerant: the small side has one row per group.
     """
-    keyed = _shared(number_rows(df, [F.col(g).asc_nulls_first() for g in group] + list(order), "_gpos"), "grouped")
+    keyed = cut_lineage(number_rows(df, [F.col(g).asc_nulls_first() for g in group] + list(order), "_gpos"), "grouped")
     keys = [f"_key{i}" for i in range(len(group))]
     firsts = keyed.groupBy(*[F.col(g).alias(k) for g, k in zip(group, keys)]).agg(
         F.min("_gpos").alias("_first")

@@ -14,9 +14,9 @@ are aggregated right after the join, so Spark combines them map-side before
 the shuffle on the item pair.  The join is a sort-merge join on the user even
 when the ratings would fit a broadcast: a broadcast leaves all pair
 generation to the tasks of the scan, while the shuffle spreads it over all
-tasks, and its exchange is shared by both sides of the self-join.  A user
-with very many ratings makes one join key heavy; adaptive execution splits
-such skewed partitions of the shuffle at run time.
+tasks.  A user with m ratings makes about m^2 / 2 pairs, which no splitting by
+bytes foresees: the ratings of a heavy user are dealt into blocks, and every
+pair of blocks is a join key of its own.
 """
 
 from __future__ import annotations
@@ -24,22 +24,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.session import cut_lineage
+
 
 def _cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
     denominator = F.sqrt(sxx) * F.sqrt(syy)
     return F.when(denominator != 0, sxy / denominator).otherwise(F.lit(0.0))
 
 
+# Ratings of one user from which they are dealt into blocks.
+BLOCK_ROWS = 5000
+
+
 def co_rating_sums(
-    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating"
+    ratings: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating", block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """``(item1, item2, sxy, sxx, syy, num_pairs)`` over co-ratings with item1 < item2."""
     rows = ratings.where(F.col(rating).isNotNull()).select(
         F.col(user).alias("u"), F.col(item).alias("i"), F.col(rating).cast("double").alias("r")
     )
-    a = rows.alias("a")
-    b = rows.alias("b").hint("merge")
-    pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & (F.col("a.i") < F.col("b.i")))
+    # Written first: there are few heavy users, and Spark then knows it.
+    heavy = cut_lineage(
+        rows.groupBy(F.col("u").alias("_u")).count().where(F.col("count") > block_rows)
+        .select("_u", F.ceil(F.col("count") / block_rows).alias("_blocks")),
+        "heavy-users",
+    )
+    blocks = F.coalesce("_blocks", F.lit(1))
+    dealt = rows.join(heavy, F.col("u") == F.col("_u"), "left").select(
+        "u", "i", "r", F.pmod(F.xxhash64("i"), blocks).alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
+    )
+    a = dealt.alias("a")
+    b = dealt.alias("b").hint("merge")
+    same_blocks = (F.col("a.own") == F.col("b.other")) & (F.col("a.other") == F.col("b.own"))
+    pairs = a.join(b, (F.col("a.u") == F.col("b.u")) & same_blocks & (F.col("a.i") < F.col("b.i")))
     return pairs.groupBy(F.col("a.i").alias("item1"), F.col("b.i").alias("item2")).agg(
         F.sum(F.col("a.r") * F.col("b.r")).alias("sxy"),
         F.sum(F.col("a.r") * F.col("a.r")).alias("sxx"),

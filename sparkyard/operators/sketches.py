@@ -38,16 +38,23 @@ def approx_distinct(column: str, lg_k: int = DISTINCT_LG_K):
 def heavy_hitters(df: DataFrame, column: str, share: float, item_name: str, count_name: str) -> DataFrame:
     """Keys of ``column`` whose estimated frequency is at least about ``share`` of all rows.
 
-    Rows where ``column`` is NULL are not counted.
+    Rows where ``column`` is NULL are not counted.  A share below one in ten
+    thousand raises an error, because the sketch could not honour it.
     """
     k = max(10, math.ceil(2.0 / share))
     # The frequent-items error is a few times N / tracked; 100 / share keeps it
     # two orders of magnitude below the threshold.
-    tracked = min(MAX_TRACKED, max(k, math.ceil(100.0 / share)))
-    present = df.where(F.col(column).isNotNull())
-    summary = present.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(`{column}`, {k}, {tracked})").alias("top"),
+    tracked = max(k, math.ceil(100.0 / share))
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"share must be at least {100.0 / MAX_TRACKED:g}: a smaller one needs more tracked items than Spark allows")
+    present = df.where(F.col(column).isNotNull()).select(column, F.spark_partition_id().alias("_part"))
+    # Sketches are merged in two stages, so that no task merges those of all input partitions.
+    groups = math.ceil(math.sqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    partial = present.groupBy(F.pmod("_part", F.lit(groups)).alias("_group")).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch")
+    )
+    summary = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(
+        "n", F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")
     )
     items = summary.select("n", F.explode("top").alias("t"))
     return items.where(F.col("t.count") >= F.lit(0.75 * share) * F.col("n")).select(

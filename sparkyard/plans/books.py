@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.functions.text import ascii_only, ascii_words, unicode_words, whitespace_tokens
 from sparkyard.operators.sketches import heavy_hitters
-from sparkyard.sources.tables import read_table, spread_for_cpu
+from sparkyard.sources.tables import read_table
 
 
 def _count_words(lines: DataFrame, words, keep_empty: bool = False) -> DataFrame:
@@ -134,7 +134,7 @@ FROM l LEFT JOIN b USING (book_id)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, data_dir, "book_lines"))
+    return read_table(spark, data_dir, "book_lines")
 
 
 def word_count_unicode_job(spark: SparkSession, data_dir: str) -> DataFrame:

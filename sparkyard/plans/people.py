@@ -6,6 +6,8 @@ ages (0, -1, 999) are kept as their own groups rather than cleaned away.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,13 @@ SELECT user_id, name, age + 10 AS age_plus_10 FROM people
 """
 
 
-def teen_people(spark: SparkSession, people: DataFrame, low: int = 13, high: int = 19, view: str = "people") -> DataFrame:
+def teen_people(spark: SparkSession, people: DataFrame, low: int = 13, high: int = 19) -> DataFrame:
     """Profiles aged ``low`` to ``high`` inclusive, selected in SQL over a named view.
 
     The bounds are passed as named parameters, never spliced into the text.
     """
-    people.createOrReplaceTempView(view)
+    view = f"people_{uuid.uuid4().hex}"
+    people.createTempView(view)
     return spark.sql(
         f"SELECT user_id, name, age, friends FROM `{view}` WHERE age BETWEEN :low AND :high",
         args={"low": low, "high": high},

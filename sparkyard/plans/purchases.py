@@ -7,6 +7,8 @@ outliers and repeated lines all count as delivered.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +31,23 @@ FROM purchases GROUP BY customer_id ORDER BY total_spend DESC NULLS LAST, custom
 """
 
 
+def customer_spend_rounded(purchases: DataFrame) -> DataFrame:
+    """``(customer_id, total_spend)``, smallest first; amounts are summed as they are and the total is rounded once."""
+    exact = F.sum(F.col("amount").cast("decimal(28,10)"))
+    totals = purchases.groupBy("customer_id").agg(F.round(exact, 2).cast("decimal(18,2)").alias("total_spend"))
+    return totals.orderBy(F.col("total_spend").asc_nulls_last(), "customer_id")
+
+
 CUSTOMER_SPEND_ROUNDED_SQL = """
-SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_spend
+SELECT customer_id, CAST(ROUND(SUM(CAST(amount AS DECIMAL(28,10))), 2) AS DECIMAL(18,2)) AS total_spend
 FROM purchases GROUP BY customer_id ORDER BY total_spend ASC NULLS LAST, customer_id
 """
 
 
-def customer_spend_sql(spark: SparkSession, purchases: DataFrame, view: str = "purchases") -> DataFrame:
+def customer_spend_sql(spark: SparkSession, purchases: DataFrame) -> DataFrame:
     """The same report written in SQL over a named view."""
-    purchases.createOrReplaceTempView(view)
+    view = f"purchases_{uuid.uuid4().hex}"
+    purchases.createTempView(view)
     return spark.sql(
         f"""
         SELECT customer_id, CAST(SUM(CAST(amount AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_spend
@@ -86,7 +96,7 @@ def customer_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_rounded_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per customer to two places, smallest first: the ascending form of the report."""
-    return customer_spend(read_table(spark, data_dir, "purchases"), ascending=True)
+    return customer_spend_rounded(read_table(spark, data_dir, "purchases"))
 
 
 def customer_spend_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.operators.lookup import lookup_label
+from sparkyard.operators.lookup import attach_label
 from sparkyard.operators.ranking import top_k
 from sparkyard.operators.sketches import approx_distinct
 from sparkyard.sources.tables import read_table
@@ -210,12 +210,8 @@ def ratings_with_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def ratings_with_titles_lookup(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """The same rows as :func:`ratings_with_titles`, titles taken from a broadcast dictionary.
-
-    The dictionary route suits a catalogue of bounded size; a larger one is
-    joined instead.
-    """
-    named = lookup_label(ratings, "movie_id", movies, "movie_id", "title")
+    """The same rows as :func:`ratings_with_titles`, with the title as the last column of a label lookup."""
+    named = attach_label(ratings, "movie_id", movies, "movie_id", "title")
     return named.select("user_id", "movie_id", "rating", "rated_at", "title")
 
 

@@ -10,6 +10,9 @@ standardisation and an intercept.  The tree uses
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import math
 
 from pyspark.ml.feature import VectorAssembler
@@ -97,8 +100,8 @@ def predict_with_labels(model, test: DataFrame, features: list[str], key: str, l
 
 
 def house_sales_features(sales: DataFrame) -> DataFrame:
-    """``(sale_id, features, label)`` for sales with every feature and the label present."""
-    complete = sales.dropna(subset=HOUSE_FEATURES + [HOUSE_LABEL])
+    """``(sale_id, features, label)`` for sales with every feature and the label present; NaN is a value."""
+    complete = sales.where(reduce(and_, [F.col(c).isNotNull() for c in [*HOUSE_FEATURES, HOUSE_LABEL]]))
     return complete.select(
         "sale_id",
         F.array(*[F.col(c).cast("double") for c in HOUSE_FEATURES]).alias("features"),

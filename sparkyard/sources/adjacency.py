@@ -28,10 +28,9 @@ def adjacency_edges(lines: DataFrame, line_col: str = "line_no", text_col: str =
         F.col(line_col).cast("bigint").alias("line_no"),
         tokens.alias("tokens"),
     ).where(F.get(F.col("tokens"), 0).rlike(INTEGER_TOKEN))
-    neighbours = F.transform(
-        F.filter(F.slice(F.col("tokens"), 2, 1 << 30), lambda t: t.rlike(INTEGER_TOKEN)),
-        lambda t: t.try_cast("bigint"),
-    )
+    integers = F.filter(F.slice(F.col("tokens"), 2, 1 << 30), lambda t: t.rlike(INTEGER_TOKEN))
+    # An integer too long for an id is skipped like any other token that is none.
+    neighbours = F.filter(F.transform(integers, lambda t: t.try_cast("bigint")), lambda i: i.isNotNull())
     return parsed.select(
         "line_no",
         F.get(F.col("tokens"), 0).try_cast("bigint").alias("src"),

@@ -12,17 +12,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     columns and row groups they use.
     """
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """``df`` with at least one partition per core, for CPU-heavy row-wise work.
-
-    A small input stored as one file scans as a single task, which would leave
-    regex parsing or tokenising to one core.  Only then are the rows spread
-    round-robin over the cores; an input that already scans as many tasks (the
-    normal case for large tables) is returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

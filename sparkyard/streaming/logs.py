@@ -26,6 +26,7 @@ from __future__ import annotations
 import uuid
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -136,14 +137,14 @@ def number_file_lines(lines: DataFrame) -> DataFrame:
     the file split each row came from).  A split is read in order by one
     task, so within a task the rows of one split are contiguous and ordered:
     a running id gives each line's index in its split, and a table with one
-    row per split (small, so broadcast) gives the lines of the file's earlier
+    row per split gives the lines of the file's earlier
     splits.  Files of any size are numbered without reading them whole.
     """
     tagged = lines.withColumn("_id", F.monotonically_increasing_id())
     blocks = tagged.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    numbered = tagged.join(F.broadcast(offsets), ["_path", "_block"])
+    numbered = tagged.join(offsets, ["_path", "_block"])
     return numbered.select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + F.lit(1)).cast("int").alias("line_no"),
@@ -170,7 +171,9 @@ def start_logs_to_table(
     raw = log_line_stream(spark, source_dir, files_per_trigger, with_position=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_access_log(number_file_lines(batch).withColumn("raw", F.col("value")))
+        # Both tables are written from one reading of the files.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_access_log(number_file_lines(batch).withColumn("raw", F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
         malformed = F.col("status").isNull() | (F.col("timestamp") == "")
         parsed.where(~malformed).select(*PARSED_COLUMNS).write.mode("errorifexists").parquet(
             attempt_path(parsed_dir, batch_id)
@@ -178,6 +181,8 @@ def start_logs_to_table(
         parsed.where(malformed).select("file_name", "line_no", F.col("raw").alias("value")).write.mode(
             "errorifexists"
         ).parquet(attempt_path(quarantine_dir, batch_id))
+        parsed.unpersist()
+        batch.unpersist()
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

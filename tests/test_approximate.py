@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkyard.functions import logs as L
 from sparkyard.functions.text import unicode_words
+from sparkyard.operators.sketches import heavy_hitters
 from sparkyard.plans import books, logs, ratings
 from sparkyard.sources.tables import read_table
 
@@ -84,3 +86,9 @@ def test_small_groups_are_counted_exactly(spark):
     df = spark.createDataFrame(rows, "movie_id bigint, user_id bigint")
     counts = {r.movie_id: r.approx_raters for r in ratings.approx_distinct_raters(df).collect()}
     assert set(counts.values()) == {13.0}
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark):
+    words = spark.createDataFrame([("a",)], "word string")
+    with pytest.raises(ValueError, match="share must be at least"):
+        heavy_hitters(words, "word", 1e-6, "word", "n")

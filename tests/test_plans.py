@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from sparkyard.operators.similarity import item_similarity
+from sparkyard.operators.similarity import co_rating_sums, item_similarity
 from sparkyard.plans import ratings, similarity, splits, weather
 from sparkyard.sources.tables import read_table
 
@@ -91,3 +91,13 @@ def _same_movie_pairs(rows):
     for u, m, _ in rows:
         seen[(u, m)] = seen.get((u, m), 0) + 1
     return sum(c * (c - 1) // 2 for c in seen.values())
+
+
+def test_heavy_users_are_dealt_into_blocks(spark):
+    rng = random.Random(4)
+    # Made-up ratings: user 1 has many times the block size.
+    rows = [(1, m, rng.randint(1, 5)) for m in range(900)] + [(u, rng.randint(1, 99), 3) for u in range(2, 80) for _ in range(5)]
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating int")
+    order = ["item1", "item2"]
+    whole = co_rating_sums(df).orderBy(*order).collect()
+    assert co_rating_sums(df, block_rows=100).orderBy(*order).collect() == whole

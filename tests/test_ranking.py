@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators.ranking import number_rows, number_rows_within, top_k
@@ -66,3 +67,15 @@ def test_numbering_without_exchange_reuse(spark):
         expected += [(g, i + 1, t, v) for i, (_, t, v) in enumerate(mine)]
     assert got == expected
     assert sorted(total) == list(range(1, len(rows) + 1))
+
+
+def test_positions_with_a_column_outside_the_order(spark):
+    n = 120_000
+    rows = spark.range(n).select(
+        (F.col("id") % 50).alias("g"), F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), (F.col("id") % 40).cast("int")).alias("note")
+    )
+    numbered = number_rows(rows, [F.col("k")])
+    assert numbered.agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()[:] == (n, 1, n)
+    within = number_rows_within(rows, ["g"], [F.col("k")])
+    w = Window.partitionBy("g").orderBy("k")
+    assert within.withColumn("want", F.row_number().over(w)).where("want <> position").count() == 0

@@ -7,8 +7,10 @@ import os
 
 import pytest
 
-from sparkyard.plans import feed, similarity
+from sparkyard.operators.lookup import attach_label
+from sparkyard.plans import feed, purchases, similarity
 from sparkyard.sources import delimited
+from sparkyard.sources.adjacency import adjacency_edges
 from sparkyard.sources.sinks import read_delimited, write_delimited
 from tests.helpers import bag
 
@@ -134,13 +136,27 @@ def test_delimited_doubles_round_trip(spark, work_dir):
     assert back == sorted(values)
 
 
-def test_lookup_label_dictionary_and_join_routes_agree(spark):
-    from sparkyard.operators.lookup import attach_label, lookup_label
-
+def test_label_lookup_keeps_every_row(spark):
     facts = spark.createDataFrame([(1,), (2,), (None,), (9,), (1,)], "movie_id bigint")
     dim = spark.createDataFrame([(1, "One"), (2, "Two"), (3, None)], "movie_id bigint, title string")
-    by_udf = bag(lookup_label(facts, "movie_id", dim, "movie_id", "title").collect())
-    by_join = bag(attach_label(facts, "movie_id", dim, "movie_id", "title").collect())
-    fallback = bag(lookup_label(facts, "movie_id", dim, "movie_id", "title", max_entries=2).collect())
-    assert by_udf == by_join == fallback
-    assert by_udf == bag([(1, "One"), (2, "Two"), (None, None), (9, None), (1, "One")])
+    found = bag(attach_label(facts, "movie_id", dim, "movie_id", "title").collect())
+    assert found == bag([(1, "One"), (2, "Two"), (None, None), (9, None), (1, "One")])
+
+
+def test_merge_after_a_half_written_version(spark, work_dir):
+    ratings = _feed(spark)
+    table = f"{work_dir}/current"
+    feed.upsert_current_ratings(spark, table, ratings.limit(3))
+    os.makedirs(f"{table}/version=2/_temporary")  # what a merge leaves that died while writing
+    result = feed.upsert_current_ratings(spark, table, ratings)
+    assert bag(result.collect()) == bag(feed.current_ratings(ratings).collect())
+
+
+def test_overlong_neighbour_ids_are_skipped(spark):
+    lines = spark.createDataFrame([(1, "5 99999999999999999999 7"), (2, "6")], "line_no bigint, value string")
+    assert bag(adjacency_edges(lines).collect()) == bag([(1, 5, 7), (2, 6, None)])
+
+
+def test_spend_is_rounded_once(spark):
+    orders = spark.createDataFrame([(1, 0.004), (1, 0.004)], "customer_id bigint, amount double")
+    assert str(purchases.customer_spend_rounded(orders).first().total_spend) == "0.01"
