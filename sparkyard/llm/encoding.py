@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -141,7 +140,7 @@ def _encoded(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str, colum
     source = spark.sparkContext.broadcast(read_whole(spark, tokenizer_path))
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
 
-    key = uuid.uuid4().hex
+    key = f"merge tree {hashlib.sha256(source.value.encode()).hexdigest()}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = keep_in_worker(key, lambda: _chunk_memory(source.value))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -31,7 +31,7 @@ def token_pieces(
     spark = docs.sparkSession
     source = spark.sparkContext.broadcast(read_whole(spark, tokenizer_path))
     rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
-    key = uuid.uuid4().hex
+    key = f"library {hashlib.sha256(source.value.encode()).hexdigest()}"
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, length bigint, ids_crc32 bigint"
     schema += ", ids binary" * with_ids
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import SparkSession
 
-MEMORY_CHUNKS = 400_000
+MEMORY_CHUNKS = 300_000
 
 
 class ChunkMemory:
@@ -54,11 +54,11 @@ _kept: dict[str, object] = {}
 def keep_in_worker(key: str, make: Callable[[], object]):
     """What ``make`` gives, made once in each Python worker that Spark uses again.
 
-    ``key`` names one value of one job; only the two latest are kept.
+    Only the latest is kept, so that a worker's memory does not grow from job
+    to job; ``key`` tells values apart.
     """
     if key not in _kept:
-        while len(_kept) > 1:
-            del _kept[next(iter(_kept))]
+        _kept.clear()
         _kept[key] = make()
     return _kept[key]
 
