@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkyard.llm.grammar import Automaton
 from sparkyard.llm.tokens import utf8_texts
@@ -69,29 +70,33 @@ def _has_kind(kind: str | Column) -> Column:
     return F.exists("spans", lambda s: s["kind"] == kind)
 
 
-def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, spans)``: one row per row of ``docs``.
+def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", with_rows: bool = False) -> DataFrame:
+    """``(doc_id, spans)``: one row per row of ``docs``; ``with_rows`` adds the row itself as ``row``.
 
     A span has ``kind``, ``start``, ``end`` (exclusive) and ``value``; spans are
     in order of start, then kind.  Null and empty texts have none.  Null and
     repeated ids give a row each.  Without examples of any stated format
     nothing is learned and only stated formats are found.
     """
-    rows = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text"))
+    whole = F.struct(*[docs[c].cast("string").alias(c) if c == text else docs[c] for c in docs.columns] if with_rows else [docs[text].cast("string").alias(text)])
+    rows = docs.select(docs[doc_id].alias("doc_id"), whole.alias("row"))
+    beside = ["doc_id", "row"] if with_rows else ["doc_id"]
+    schema = StructType([*[rows.schema[c] for c in beside], *StructType.fromDDL(_SPANS)])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
         for batch in batches:
-            spans = [_text_spans(t.decode("utf-8", "replace")) for t in utf8_texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(spans, kind)], names=["doc_id", "spans"])
+            spans = [_text_spans(t.decode("utf-8", "replace")) for t in utf8_texts(batch.column("row").field(text))]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, beside), pa.array(spans, kind)], names=[*beside, "spans"])
 
-    scanned = cut_lineage(rows.mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {_SPANS}"), "secret-spans")
+    scanned = cut_lineage(rows.mapInArrow(scan, schema), "secret-spans")
     likely = _likely(learn_formats(scanned))
     candidates = F.filter("spans", lambda s: s["kind"] == LEARNED)
     scores = F.when(_has_kind(LEARNED), likely(F.transform(candidates, lambda s: s["value"])))
     return scanned.withColumn("likely", scores).select(
         "doc_id",
         F.filter("spans", lambda s: (s["kind"] != LEARNED) | F.array_contains("likely", s["value"])).alias("spans"),
+        *beside[1:],
     )
 
 
@@ -121,17 +126,15 @@ def _likely(formats: list[tuple[Automaton, float]]):
     return likely
 
 
-def redact(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mask``; all rows and columns stay.
+def redact(found: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
+    """The rows in ``found`` with each secret in ``text`` replaced by ``mask``.
 
-    Only the credential is masked, not the name it is assigned to.  Rows that
-    share an id share the strings to mask.
+    ``found`` is from :func:`find_secrets` with ``with_rows``, so no text is
+    shuffled.  Only the credential is masked, not the name it is assigned to.
     """
-    values = found.where(F.size("spans") > 0).groupBy(F.col("doc_id").alias("_id")).agg(
-        F.flatten(F.collect_set(F.transform("spans", lambda s: s["value"]))).alias("_values")
-    )
     # Longer ones first, so that no mask leaves the end of a longer secret behind.
-    ordered = F.reverse(F.array_sort(F.transform("_values", lambda v: F.struct(F.length(v).alias("n"), v.alias("v")))))
-    masked = F.aggregate(ordered, docs[text], lambda t, v: F.replace(t, v["v"], F.lit(mask)))
-    joined = docs.join(values, docs[doc_id].eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn(text, F.when(F.col("_values").isNull(), docs[text]).otherwise(masked)).select(*docs.columns)
+    values = F.array_distinct(F.transform("spans", lambda s: F.struct(F.length(s["value"]).alias("n"), s["value"].alias("v"))))
+    body = F.col("row").getField(text)
+    masked = F.aggregate(F.reverse(F.array_sort(values)), body, lambda t, v: F.replace(t, v["v"], F.lit(mask)))
+    columns = found.schema["row"].dataType.names
+    return found.select(*[masked.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns])

@@ -35,7 +35,7 @@ def test_secrets_of_a_learned_format(spark):
     assert found[120] == [("format", 4, 22)]
     assert found[121] == found[122] == found[123] == found[124] == []
     assert found[125] == [("hex", 2, 42)]
-    masked = {r.doc_id: r.text for r in redact(docs, find_secrets(docs)).collect()}
+    masked = {r.doc_id: r.text for r in redact(find_secrets(docs, with_rows=True)).collect()}
     assert masked[0] == "the password=[secret] ends" and masked[120] == "say [secret] aloud"
     assert len(masked) == len(texts) and masked[123] is None and masked[122] == texts[122]
 
