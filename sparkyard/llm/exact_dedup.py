@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from sparkyard.session import cut_lineage, scratch_path
 from sparkyard.streaming.logs import attempt_path, read_batches
 
-# State on disk; many small stores would otherwise reserve megabytes each.
+# State on disk; many small stores would otherwise reserve megabytes each, so they share what an executor may use.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 

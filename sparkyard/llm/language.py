@@ -96,7 +96,7 @@ def _text_evidence(rows: DataFrame, model: dict[str, dict[str, float]], language
                 found.append(struct.pack(packed, *map(sum, zip(*chances))) if chances else b"")
             return found
 
-        return ChunkMemory(likelihoods)
+        return ChunkMemory(likelihoods, size=100_000)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np

@@ -59,6 +59,7 @@ def keep_in_worker(key: str, make: Callable[[], object]):
     """
     if key not in _kept:
         _kept.clear()
+        pa.default_memory_pool().release_unused()
         _kept[key] = make()
     return _kept[key]
 
@@ -99,7 +100,7 @@ class WordTokenizer:
         self._find = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._words = ChunkMemory(lambda words: [pack_ids(encode_word(byte_letters(w))) for w in words])
+        self._words = ChunkMemory(lambda words: [pack_ids(encode_word(byte_letters(w))) for w in words], size=MEMORY_CHUNKS // 3)
 
     def _plain(self, text: str) -> list[bytes]:
         """Ids of each part of ``text`` between blanks."""
