@@ -111,6 +111,12 @@ SELECT word, COUNT(*) AS n FROM (
 WHERE word <> '' GROUP BY word ORDER BY n, word
 """
 
+WORD_COUNT_ASCII_WITH_EMPTY_SQL = r"""
+SELECT word, COUNT(*) AS n FROM (
+  SELECT LOWER(UNNEST(REGEXP_SPLIT_TO_ARRAY(value, '[^A-Za-z0-9_]+'))) AS word FROM book_lines)
+GROUP BY word ORDER BY n, word
+"""
+
 WORD_COUNT_RAW_SQL = r"""
 SELECT token, REGEXP_REPLACE(token, '[^\x00-\x7F]', '', 'g') AS word, n FROM (
   SELECT token, COUNT(*) AS n FROM (
@@ -149,6 +155,10 @@ def word_count_ascii_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_ascii(_lines(spark, data_dir))
 
 
+def word_count_ascii_with_empty_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_count_ascii(_lines(spark, data_dir), keep_empty=True)
+
+
 def word_count_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_raw(_lines(spark, data_dir))
 

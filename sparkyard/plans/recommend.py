@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkyard.plans.ratings import titles_for
 from sparkyard.plans.splits import holdout_per_user
@@ -73,12 +74,12 @@ def als_all_user_recommendations(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def als_holdout_rmse(ratings: DataFrame, start: int = 1, stop: int = 10) -> DataFrame:
-    """One row ``(n_test, n_cold, rmse, baseline_rmse)``.
+    """One row ``(n_test, n_cold, rmse, baseline_rmse, train_rmse)``.
 
     Each user's ratings ``start..stop`` in time order are held out; the model
     is trained on the rest.  Test rows whose user or movie never appears in
     training are cold and only counted.  The baseline predicts the mean
-    training rating.
+    training rating; ``train_rmse`` is the model's error on its own training rows.
     """
     split = holdout_per_user(ratings.where(F.col("rating").isNotNull()), start, stop)
     split = split.persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,15 +98,16 @@ def als_holdout_rmse(ratings: DataFrame, start: int = 1, stop: int = 10) -> Data
             F.sqrt(F.avg(F.when(known, err * err))).alias("rmse"),
             F.sqrt(F.avg(F.when(known, base * base))).alias("baseline_rmse"),
         )
-        return _materialise(result)
+        fitted = model.transform(training_rows(train)).agg(F.sqrt(F.avg(err * err)).alias("train_rmse"))
+        return _materialise(result, fitted)
     finally:
         split.unpersist()
 
 
-def _materialise(one_row: DataFrame) -> DataFrame:
-    """A single-row result as a small local frame, so it outlives cached inputs."""
-    row = one_row.first()
-    return one_row.sparkSession.createDataFrame([tuple(row)], one_row.schema)
+def _materialise(*one_row: DataFrame) -> DataFrame:
+    """Single-row results side by side as a small local frame, so they outlive cached inputs."""
+    row = tuple(value for frame in one_row for value in frame.first())
+    return one_row[0].sparkSession.createDataFrame([row], StructType([field for frame in one_row for field in frame.schema]))
 
 
 def als_model_factors(spark: SparkSession, ratings: DataFrame, path: str) -> DataFrame:

@@ -73,6 +73,7 @@ def test_als_learns_a_planted_signal(spark):
     result = recommend.als_holdout_rmse(ratings, 1, 10).first()
     assert result.n_test > 2000
     assert result.rmse < 0.5 * result.baseline_rmse
+    assert result.train_rmse < 0.5 * result.baseline_rmse
 
 
 def test_als_reports(spark, small_dir):
