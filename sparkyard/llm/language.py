@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkyard.llm.deobfuscate import letter_trigrams
 from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, utf8_texts
 from sparkyard.session import cut_lineage
 
@@ -35,10 +34,34 @@ _EFFECTIVE_WORDS = 20
 # Rows that a level of the host hierarchy must have to outweigh the level above.
 _PRIOR_ROWS = 5.0
 
-_LETTERS = re.compile(r"[^\W\d_]+").findall
+# Letters of alphabets in a row, or one letter of the large scripts from U+2E80 on (Han, kana, Hangul).
+_LETTERS = re.compile(r"[^\W\d_\u2e80-\U0010ffff]+|(?![\W\d_])[\u2e80-\U0010ffff]").findall
 _MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
 
 
+def _distinct_words(text: bytes) -> set[str]:
+    """What stands between white space in a text, less its markup."""
+    if b"<" in text:
+        text = _MARKUP.sub(b" ", text)
+    return set(text.decode("utf-8", "replace").split())
+
+
+def word_trigrams(word: str) -> list[str]:
+    """Three letters in a row, of any alphabet; ``^`` and ``$`` stand for the edges.
+
+    A letter of a large script says as much as three of an alphabet and stands
+    alone, which also bounds how many different ones there are.
+    """
+    found = []
+    for part in _LETTERS(word.lower()):
+        if part >= "\u2e80":
+            found.append(part)
+        else:
+            marked = f"^^{part}$"
+            found += [marked[i : i + 3] for i in range(len(part) + 1)]
+    return found
+
+
 def learn_languages(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[str, dict[str, float]]:
     """Log-probabilities of letter trigrams by language, from rows of ``text`` and ``lang``."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -52,8 +75,13 @@ def learn_languages(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) ->
         words: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), utf8_texts(batch.column("text"))):
-                words[lang].update(set(text.decode("utf-8", "replace").split()))
-        rows = [(lang, trigram, n) for lang, seen in words.items() for trigram, n in letter_trigrams(seen).items()]
+                words[lang].update(_distinct_words(text))
+        trigrams: dict[str, Counter] = defaultdict(Counter)
+        for lang, seen in words.items():
+            for word, n in seen.items():
+                for trigram in word_trigrams(word):
+                    trigrams[lang][trigram] += n
+        rows = [(lang, trigram, n) for lang, seen in trigrams.items() for trigram, n in seen.items()]
         yield pa.RecordBatch.from_pylist(
             [dict(zip(("lang", "trigram", "n"), row)) for row in rows],
             schema=pa.schema([("lang", pa.string()), ("trigram", pa.string()), ("n", pa.int64())]),
@@ -83,16 +111,13 @@ def _text_evidence(rows: DataFrame, model: dict[str, dict[str, float]], language
         models = shared.value
         packed = f"<{len(models)}f"
 
-        unseen = tuple(m[""] for m in models)
+        # A trigram that no language has says nothing; a word of such trigrams only does not count.
         known = {t: tuple(m.get(t, m[""]) for m in models) for t in set().union(*models)}
 
         def likelihoods(words: list[str]) -> list[bytes]:
             found = []
             for word in words:
-                chances = []
-                for part in _LETTERS(word.lower()):
-                    marked = f"^^{part}$"
-                    chances += [known.get(marked[i : i + 3], unseen) for i in range(len(part) + 1)]
+                chances = [known[t] for t in word_trigrams(word) if t in known]
                 found.append(struct.pack(packed, *map(sum, zip(*chances))) if chances else b"")
             return found
 
@@ -106,9 +131,7 @@ def _text_evidence(rows: DataFrame, model: dict[str, dict[str, float]], language
         for batch in batches:
             counts, values = [], []
             for text in utf8_texts(batch.column("text")):
-                if b"<" in text:
-                    text = _MARKUP.sub(b" ", text)
-                words = list(set(text.decode("utf-8", "replace").split()))
+                words = list(_distinct_words(text))
                 by_word = np.frombuffer(b"".join(memory.values(words)), "<f4").reshape(-1, n_languages)
                 n = len(by_word)
                 counts.append(n)
@@ -141,8 +164,9 @@ def identify_languages(
     ``labelled`` has ``text`` and ``lang``; about ``labelled_rows`` of its rows
     are used.  ``declared`` and ``host`` name optional columns with a language
     tag and a host name.  A row is accepted if it has words and its language
-    reaches ``min_confidence``.  Null and empty texts have no words: they are
-    not accepted and have no language.  Null and repeated keys give a row each.
+    reaches ``min_confidence``.  Null and empty texts have no words, nor have
+    texts in a script that no labelled text uses: they are not accepted and have
+    no language.  Null and repeated keys give a row each.
     Without labelled texts no row has a language.
     """
     key_columns = [docs[k] for k in keys]

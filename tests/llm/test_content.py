@@ -117,6 +117,22 @@ def test_languages(spark, spoken):
     assert identify_languages(docs, spoken.limit(0)).where("accepted").count() == 0
 
 
+def test_languages_of_other_scripts(spark):
+    words = {
+        "en": "the thing with other words that they know", "ru": "это было когда они знали другие слова",
+        "el": "αυτό ήταν όταν ήξεραν άλλες λέξεις", "zh": "这是 他们 知道 其他 词语 的时候",
+    }
+    pick = random.Random(4)
+    # Every text has a stray Latin word.
+    rows = [(i, " ".join([*pick.choices(words[lang].split(), k=9), "web"]), lang) for i in range(50) for lang in words]
+    docs = spark.createDataFrame([(i, *row[1:]) for i, row in enumerate(rows)], "doc_id bigint, text string, lang string")
+    found = {r.doc_id: (r.language, r.accepted) for r in identify_languages(docs, docs).collect()}
+    assert found == {r.doc_id: (r.lang, True) for r in docs.collect()}
+    # No labelled text says which language this script is.
+    found = identify_languages(docs.where("lang = 'ru'").withColumn("text", F.replace("text", F.lit("web"), F.lit(""))), docs.where("lang = 'en'"))
+    assert found.where("accepted or language is not null").count() == 0
+
+
 def _plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
