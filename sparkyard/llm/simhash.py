@@ -15,6 +15,7 @@ common.  Entries with several fingerprints are verified over all 64 bits.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -35,7 +36,7 @@ _SMALL = 8
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint)``: 64 bits as a bigint, 0 for a text without words.
+    """``(doc_id, fingerprint, digest)``: 64 bits as a bigint, 0 for a text without words, and the text's SHA-256.
 
     A-Z are lower-cased, words are separated by ASCII white space, and each
     shingle of ``shingle_words`` words, joined by spaces, is hashed by XXH64
@@ -48,10 +49,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, doc_id: str = "doc_id"
         import numpy as np
 
         for batch in batches:
-            found = np.array([_fingerprint(t, shingle_words) for t in utf8_texts(batch.column("text"))], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            found = [(_fingerprint(t, shingle_words), hashlib.sha256(t).hexdigest()) for t in utf8_texts(batch.column("text"))]
+            bits = np.array([f for f, _ in found], np.uint64).view(np.int64)
+            columns = [batch.column("doc_id"), pa.array(bits), pa.array([d for _, d in found], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "fingerprint", "digest"])
 
-    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint bigint")
+    return rows.mapInArrow(hashed, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fingerprint bigint, digest string")
 
 
 def _fingerprint(text: bytes, n: int) -> int:
@@ -181,25 +184,37 @@ def near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id)``: one row per row of ``docs``.
+    """``(doc_id, fingerprint, component_id, kept, digest)``: one row per row of ``docs``.
 
     ``component_id`` is the smallest id of the component.  Null and empty texts
     have fingerprint 0 and are linked like any other.  Null ids are never the
     smallest, so a component of null ids has a null one; repeated rows give
-    repeated rows.  An empty table gives no rows.
+    repeated rows.  Of the texts with the smallest id, the one with the smallest
+    ``digest`` is kept.  Rows repeated with the same id and text are all marked as
+    kept; :func:`keep_representatives` leaves one.  An empty table gives no rows.
     """
     marked = cut_lineage(fingerprints(docs, shingle_words, doc_id, text), "fingerprints")
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "digest")).alias("least")
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(least), "distinct-fingerprints")
     linked = cut_lineage(fingerprint_links(distinct, max_distance, segments).distinct(), "fingerprint-links")
     roots = connected_components(linked).select(F.col("hero_id").alias("fingerprint"), F.col("component_id").alias("root"))
     rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
-
-
-def keep_representatives(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id stands for its component; rows that share an id share its fate."""
-    others = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_other"))
-    # Written first, so that Spark knows how few they are before it plans the join with the texts.
-    return docs.join(cut_lineage(others, "near-copies"), docs[doc_id].eqNullSafe(F.col("_other")), "left_anti")
+    stays = rooted.groupBy("root").agg(F.min("least").alias("stays"))
+    named = rooted.join(stays, "root").select("fingerprint", "stays")
+    kept = F.col("doc_id").eqNullSafe(F.col("stays.id")) & (F.col("digest") == F.col("stays.digest"))
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("stays.id").alias("component_id"), kept.alias("kept"), "digest")
+
+
+def keep_representatives(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of ``docs`` for each component, told apart by id and text."""
+    def key(digest: Column, id_: Column) -> Column:
+        return F.concat_ws(" ", digest, id_.cast("string"))
+
+    rows = found.groupBy(key(F.col("digest"), F.col("doc_id")).alias("_other")).agg(F.first("kept").alias("_stays"), F.count(F.lit(1)).alias("_n"))
+    # Written first, so that Spark knows how few they are before it plans the joins with the texts.
+    others = cut_lineage(rows.where(~F.col("_stays") | (F.col("_n") > 1)), "near-copies")
+    marked = docs.withColumn("_row", key(F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256), docs[doc_id]))
+    single = marked.join(others, F.col("_row") == F.col("_other"), "left_anti")
+    # Only rows that were sent several times need to be brought together.
+    repeated = marked.join(others.where("_stays"), F.col("_row") == F.col("_other"), "left_semi").dropDuplicates(["_row"])
+    return single.unionByName(repeated).drop("_row")

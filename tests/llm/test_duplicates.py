@@ -67,6 +67,16 @@ def test_near_duplicates(odd_docs):
     assert kept == {r[2] for r in got}
 
 
+def test_one_row_of_each_component_stays(spark):
+    one, two, three = (" ".join(f"{word}{i}" for i in range(200)) for word in ("a", "b", "c"))
+    # Near copies with and without an id, different texts with one id, a row sent twice, and near copies without ids.
+    rows = [(1, one), (None, f"{one} end"), (None, two), (None, f"{two} end"), (1, three), (2, f"{three} end"), (1, three), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates(docs)
+    kept = sorted((r.text[:2], r.doc_id) for r in keep_representatives(docs, found).collect())
+    assert kept == [("a0", 1), ("al", None), ("b0", None), ("c0", 1)]
+
+
 def test_links_join_a_crowded_segment(spark):
     # Chains of values that share most bits, so that many meet in one table entry.
     values = sorted({(i * 0x9E3779B1 % 4096) << 50 | 7 for i in range(600)} | {1 << 40, 3 << 40, 0xFFF})
