@@ -63,58 +63,63 @@ def write_archives(
 ) -> None:
     """Write gzipped archives of ``pages`` into the new folder ``path``.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one
-    with the largest id is a response and the others revisit it.  A null
-    payload is empty, a null address is left out.  A null id is written as
-    ``none`` and is the smallest.
+    Every row is a capture of its own, also without an id or with a repeated
+    one.  Of rows with equal payloads of at least ``min_revisit_bytes``, one with
+    the largest id is a response and the others revisit it.  A null payload is
+    empty, a null address is left out.  A null id is written as ``none`` and is
+    the smallest.
     """
     rows = pages.select(
         pages[page_id].cast("string").alias("id"),
         pages[page_id].alias("page_id"),
         F.regexp_replace(pages[url].cast("string"), r"[\r\n]", " ").alias("url"),
         F.coalesce(pages[html].cast("string"), F.lit("")).alias("html"),
+        F.expr("uuid()").alias("row"),
     ).withColumn("digest", base32_sha1(F.col("html")))
+    # Written first, so that a task that runs again gives its rows the same identifiers.
+    rows = cut_lineage(rows, "pages")
     # Written first, so that Spark knows how few they are before it plans the join with the texts.
     repeated = cut_lineage(
         rows.where(F.octet_length("html") >= min_revisit_bytes)
-        .groupBy("digest").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"))
+        .groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("original"), F.count(F.lit(1)).alias("n"))
         .where("n > 1").select(F.col("digest").alias("_digest"), F.col("original")),
         "repeated-payloads",
     )
     joined = rows.join(repeated, F.col("digest") == F.col("_digest"), "left")
 
-    def name(page: Column) -> Column:
-        return F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(":"), F.col("digest"))
+    def name(page: Column, row: Column) -> Column:
+        return F.concat(F.lit("urn:page:"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(":"), F.col("digest"), F.lit(":"), row)
 
     def angled(uri: Column) -> Column:
         return F.concat(F.lit("<"), uri, F.lit(">"))
 
-    revisit = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original"))
+    own = name(F.col("page_id"), F.col("row"))
+    revisit = F.col("original").isNotNull() & (F.col("row") != F.col("original.row"))
     date = ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"))
     target = ("WARC-Target-URI", F.col("url"))
-    together = ("WARC-Concurrent-To", angled(name(F.col("page_id"))))
+    together = ("WARC-Concurrent-To", angled(own))
     http = F.concat(
         F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
         F.octet_length("html").cast("string"), F.lit(2 * _END),
     )
     response = _record(
         F.when(revisit, F.lit("revisit")).otherwise(F.lit("response")),
-        name(F.col("page_id")),
+        own,
         [
             date, target, ("Content-Type", F.lit("application/http; msgtype=response")),
             ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
             ("WARC-Profile", F.when(revisit, F.lit(_REVISIT_PROFILE))),
-            ("WARC-Refers-To", F.when(revisit, angled(name(F.col("original"))))),
+            ("WARC-Refers-To", F.when(revisit, angled(name(F.col("original.page_id"), F.col("original.row"))))),
         ],
         F.when(revisit, http).otherwise(F.concat(http, F.col("html"))),
     )
     request = _record(
-        "request", F.concat(name(F.col("page_id")), F.lit(":request")),
+        "request", F.concat(own, F.lit(":request")),
         [date, target, together, ("Content-Type", F.lit("application/http; msgtype=request"))],
         F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(f" HTTP/1.1{2 * _END}")),
     )
     metadata = _record(
-        "metadata", F.concat(name(F.col("page_id")), F.lit(":metadata")),
+        "metadata", F.concat(own, F.lit(":metadata")),
         [date, target, together, ("Content-Type", F.lit("application/warc-fields"))],
         F.concat(F.lit("page-id: "), F.coalesce("id", F.lit("none")), F.lit(_END)),
     )

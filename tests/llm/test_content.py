@@ -87,6 +87,15 @@ def test_archives_round_trip(spark, tmp_path):
     assert found["0"].response.refers_to.startswith("urn:page:1:")
 
 
+def test_archives_keep_every_row(spark, tmp_path):
+    rows = [(None, "http://a.example/1", "gone"), (None, "http://a.example/2", "gone"), (7, "http://a.example/7", "x"), (7, "http://a.example/7", "x")]
+    write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string"), f"{tmp_path}/archives")
+    found = captures(read_records(spark, f"{tmp_path}/archives")).collect()
+    assert sorted(r.target_uri for r in found) == sorted(url for _, url, _ in rows)
+    responses = {r.capture_id for r in found if r.response.record_type == "response"}
+    assert len(responses) == 2 and {r.response.refers_to for r in found} == {None, *responses}
+
+
 def test_archive_without_compression():
     block = b"HTTP/1.1 200 OK\r\n\r\nhello"
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
