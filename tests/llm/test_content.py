@@ -40,6 +40,17 @@ def test_secrets_of_a_learned_format(spark):
     assert len(masked) == len(texts) and masked[123] is None and masked[122] == texts[122]
 
 
+def test_bare_copies_of_short_secrets(spark):
+    # Credentials invented for this test: short ones, some with dots, some without a digit.
+    pick = random.Random(8)
+    values = ["".join(pick.choices("qxzjkv", k=5)) + "." + "".join(pick.choices("qxzjkv79", k=5)) for _ in range(200)]
+    texts = [f"the password={v} ends" for v in values]
+    texts += [f"say {values[0]} aloud", f"auth={values[1]}", f"It is {values[2]}.", "ordinary sentences mention documentation, e.g. example.org"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: [s.value for s in r.spans] for r in find_secrets(docs).where("doc_id >= 200").collect()}
+    assert found == {200: [values[0]], 201: [values[1]], 202: [values[2]], 203: []}
+
+
 def test_automaton_tells_formats_apart():
     pick = random.Random(1)
     keys = Automaton("KEY" + "".join(pick.choices("ABC123", k=8)) for _ in range(300))
