@@ -198,11 +198,25 @@ def redact(found: DataFrame, text: str = "text", mask: str = "[secret]") -> Data
     """The rows in ``found`` with each secret in ``text`` replaced by ``mask``.
 
     ``found`` is from :func:`find_secrets` with ``with_rows``, so no text is
-    shuffled.  Only the credential is masked, not the name it is assigned to.
+    shuffled.  Only the credential is masked where it was found, not the name it
+    is assigned to nor equal strings elsewhere; overlapping ones get one mask.
     """
-    # Longer ones first, so that no mask leaves the end of a longer secret behind.
-    values = F.array_distinct(F.transform("spans", lambda s: F.struct(F.length(s["value"]).alias("n"), s["value"].alias("v"))))
+
+    @F.udf("string", useArrow=True)
+    def masked(body, places):
+        if body is None:
+            return None
+        body, parts, at = body.decode("utf-8", "replace"), [], 0
+        for start, end in places:
+            if start >= at:
+                parts += [body[at:start], mask]
+            at = max(at, end)
+        return "".join([*parts, body[at:]])
+
+    # A credential ends where its span ends.
+    places = F.array_sort(F.transform("spans", lambda s: F.array(s["end"] - F.char_length(s["value"]), s["end"])))
     body = F.col("row").getField(text)
-    masked = F.aggregate(F.reverse(F.array_sort(values)), body, lambda t, v: F.replace(t, v["v"], F.lit(mask)))
+    # Texts without secrets are not handed over.
+    changed = F.coalesce(masked(F.when(F.size("spans") > 0, body.cast("binary")), places), body)
     columns = found.schema["row"].dataType.names
-    return found.select(*[masked.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns])
+    return found.select(*[changed.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in columns])

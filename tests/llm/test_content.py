@@ -51,6 +51,17 @@ def test_bare_copies_of_short_secrets(spark):
     assert found == {200: [values[0]], 201: [values[1]], 202: [values[2]], 203: []}
 
 
+def test_only_the_secret_itself_is_masked(spark):
+    # Made up for this test; the last value is found by two formats.
+    both = "0123456789abcdef" * 2
+    texts = ["password: required é is required, see requirements", "token: document the documentation", f"é token={both}XY, {both}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    masked = {r.doc_id: r.text for r in redact(find_secrets(docs, with_rows=True)).collect()}
+    assert masked == {
+        0: "password: [secret] é is required, see requirements", 1: "token: [secret] the documentation", 2: "é token=[secret], [secret]",
+    }
+
+
 def test_automaton_tells_formats_apart():
     pick = random.Random(1)
     keys = Automaton("KEY" + "".join(pick.choices("ABC123", k=8)) for _ in range(300))
