@@ -117,20 +117,21 @@ def _text_spans(text: str, find: Callable[[str], tuple]) -> list[dict]:
     return [dict(zip(("kind", "start", "end", "value"), span)) for span in found]
 
 
-def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", with_rows: bool = False) -> DataFrame:
+def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", with_rows: bool = False, least_examples: int = 20) -> DataFrame:
     """``(doc_id, spans)``: one row per row of ``docs``; ``with_rows`` adds the row itself as ``row``.
 
     A span has ``kind``, ``start``, ``end`` (exclusive) and ``value``; spans are
     in order of start, then kind.  Null and empty texts have none.  Null and
-    repeated ids give a row each.  Without examples of any stated format
-    nothing is learned and only stated formats are found.
+    repeated ids give a row each.  A stated format is learned from
+    ``least_examples`` distinct credentials on; with fewer, only what has the stated
+    format itself is found.
     """
     whole = F.struct(*[docs[c].cast("string").alias(c) if c == text else docs[c] for c in docs.columns] if with_rows else [docs[text].cast("string").alias(text)])
     rows = docs.select(docs[doc_id].alias("doc_id"), whole.alias("row"))
     beside = ["doc_id", "row"] if with_rows else ["doc_id"]
     schema = StructType([rows.schema["doc_id"], *StructType.fromDDL(_SPANS), *[rows.schema[c] for c in beside[1:]]])
 
-    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(_example_values(docs, text)))
+    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(_example_values(docs, text), least_examples=least_examples))
     key = uuid.uuid4().hex
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +172,7 @@ def _example_values(docs: DataFrame, text: str) -> DataFrame:
     return cut_lineage(texts.mapInArrow(scan, "kind string, value string"), "secret-examples")
 
 
-def learn_formats(values: DataFrame, examples: int = EXAMPLES) -> tuple[list[tuple[Automaton, float]], Automaton | None]:
+def learn_formats(values: DataFrame, examples: int = EXAMPLES, least_examples: int = 20) -> tuple[list[tuple[Automaton, float]], Automaton | None]:
     """An automaton per stated format with the least score of a likely credential, and one of ordinary text.
 
     ``values`` has ``kind`` and ``value``.  Each automaton is inferred
@@ -183,7 +184,7 @@ def learn_formats(values: DataFrame, examples: int = EXAMPLES) -> tuple[list[tup
     for kind in (*KINDS, ORDINARY):
         distinct = values.where(F.col("kind") == kind).distinct()
         sample = [r["value"] for r in distinct.orderBy(F.xxhash64("value"), "value").limit(2 * examples).collect()]
-        if len(sample) < 20:
+        if len(sample) < (20 if kind == ORDINARY else least_examples):
             continue
         if kind == ORDINARY:
             ordinary = Automaton(sample)

@@ -49,6 +49,7 @@ def test_bare_copies_of_short_secrets(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = {r.doc_id: [s.value for s in r.spans] for r in find_secrets(docs).where("doc_id >= 200").collect()}
     assert found == {200: [values[0]], 201: [values[1]], 202: [values[2]], 203: []}
+    assert find_secrets(docs, least_examples=201).where("doc_id >= 200 and size(spans) > 0").count() == 0
 
 
 def test_only_the_secret_itself_is_masked(spark):
