@@ -16,11 +16,14 @@ from sparkyard.llm.exact_dedup import exact_duplicates
 from sparkyard.llm.language import identify_languages
 from sparkyard.llm.matrices import packed_matrices
 from sparkyard.llm.packing import pack_documents
+from sparkyard.llm.phrases import collocations
 from sparkyard.llm.quality import passes, rule_ledger
 from sparkyard.llm.credentials import KINDS, find_secrets
+from sparkyard.llm.sharding import write_shards
 from sparkyard.llm.simhash import near_duplicates
 from sparkyard.llm.toxicity import score_toxicity
 from sparkyard.llm.warc import captures, read_records, write_archives
+from sparkyard.llm.whitening import whiten
 from sparkyard.session import scratch_path
 from sparkyard.sources.tables import read_table
 
@@ -124,3 +127,36 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (passes("base") & passes("prose-1")).alias("kept"),
         "failure_bits",
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to 24 shards along a Hilbert curve, and where each one is.
+
+    The law ``rows`` says that the shards' numbers of rows differ by at most one.
+    """
+    stored = write_shards(read_table(spark, data_dir, "documents"), scratch_path(spark, "shards"))
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    return stored.select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their eight principal components, in standard deviations.
+
+    The squared deviation fits a bigint up to about three million vectors of unit
+    length; beyond that the cast raises an error.
+    """
+    found = whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return collocations(read_table(spark, data_dir, "documents"))
