@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkyard.llm.tokens import ChunkMemory, WordTokenizer, keep_in_worker, read_whole, utf8_texts
+from sparkyard.llm.tokens import ChunkMemory, WordTokenizer, byte_letters, keep_in_worker, pack_all, read_whole, utf8_texts
 
 _NO_MERGE = 1 << 62
 _POSITIONS = 1 << 32
+# Words whose ids a Python worker remembers beside those of chunks: merging takes longer than looking up.
+_MEMORY_WORDS = 100_000
 
 
 class MergeTreeEncoder:
@@ -120,19 +122,27 @@ def _digests(ids: bytes, decoded: bytes) -> tuple:
     return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
 
 
-def _chunk_memory(tokenizer_json: str) -> ChunkMemory:
-    """Remembers the ids of a chunk and the text they decode to."""
+def _encoder(tokenizer_json: str) -> Callable[[bytes], tuple[bytes, bytes]]:
+    """Gives a text's ids and what they decode to, remembering both for each word and chunk."""
     import numpy as np
 
     model = MergeTreeEncoder(tokenizer_json)
-    words = WordTokenizer(tokenizer_json, model.encode)
+    by_word = ChunkMemory(lambda words: pack_all([model.encode(byte_letters(w)) for w in words]), size=_MEMORY_WORDS)
+    words = WordTokenizer(tokenizer_json, by_word.values)
     token_of = {i: t for t, i in {**model.ids, **words.special}.items()}
 
     def both(chunks: list[bytes]) -> list[tuple[bytes, bytes]]:
         ids = words.encode(chunks)
         return [(i, " ".join(map(token_of.__getitem__, np.frombuffer(i, "<u4").tolist())).encode()) for i in ids]
 
-    return ChunkMemory(both)
+    memory = ChunkMemory(both)
+
+    def encode(text: bytes) -> tuple[bytes, bytes]:
+        found = memory.values(words.chunks(text))
+        ids, decoded = zip(*found) if found else ((), ())
+        return b"".join(ids), b" ".join(filter(None, decoded))
+
+    return encode
 
 
 def _encoded(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str, columns: str, result) -> DataFrame:
@@ -143,13 +153,9 @@ def _encoded(docs: DataFrame, tokenizer_path: str, doc_id: str, text: str, colum
     key = f"merge tree {hashlib.sha256(source.value.encode()).hexdigest()}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = keep_in_worker(key, lambda: _chunk_memory(source.value))
+        encode_text = keep_in_worker(key, lambda: _encoder(source.value))
         for batch in batches:
-            made = []
-            for value in utf8_texts(batch.column("text")):
-                found = memory.values(value.split())
-                ids, decoded = zip(*found) if found else ((), ())
-                made.append(result(b"".join(ids), b" ".join(filter(None, decoded))))
+            made = [result(*encode_text(value)) for value in utf8_texts(batch.column("text"))]
             if made:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*made))], names=names)
 

@@ -115,7 +115,7 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = documents.select("doc_id", "text", F.col("source").alias("host")).unionByName(pages, allowMissingColumns=True)
     found = identify_languages(both, documents, ("doc_id", "page_id"), declared="declared", host="host")
-    return found.withColumnRenamed("accepted", "kept")
+    return found.drop("digest").withColumnRenamed("accepted", "kept")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

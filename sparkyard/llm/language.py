@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, utf8_texts
 from sparkyard.session import cut_lineage
 
-# Labelled texts to learn from at most: those with the smallest hashes.
-LABELLED_ROWS = 8_000
+# Labelled texts to learn each language from, about, if it has more.
+TEXTS_PER_LANGUAGE = 2_000
 # Words are not independent: a text counts as no more than this many.
 _EFFECTIVE_WORDS = 20
 # Rows that a level of the host hierarchy must have to outweigh the level above.
@@ -62,14 +62,19 @@ def word_trigrams(word: str) -> list[str]:
     return found
 
 
-def learn_languages(labelled: DataFrame, labelled_rows: int = LABELLED_ROWS) -> dict[str, dict[str, float]]:
-    """Log-probabilities of letter trigrams by language, from rows of ``text`` and ``lang``."""
+def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, dict[str, float]]:
+    """Log-probabilities of letter trigrams by language, from rows of ``text`` and ``lang``.
+
+    Every language is learned from about ``texts_per_language`` of its distinct
+    texts, chosen by their hashes, or from all if it has fewer.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     ranked = usable.select("lang", "text", F.xxhash64("text").alias("rank"))
-    # The rank below which about labelled_rows texts lie, then their trigram counts.
-    total = usable.count()
-    share = min(1.0, labelled_rows / max(total, 1))
-    sample = ranked.where(F.pmod("rank", F.lit(1 << 20)) < math.ceil(share * (1 << 20)))
+    sizes = ranked.select("lang", "rank").distinct().groupBy("lang").count()
+    # The rank below which about so many texts of the language lie; one row a language.
+    limits = sizes.select(F.col("lang").alias("_lang"), F.ceil(F.least(F.lit(1.0), texts_per_language / F.col("count")) * (1 << 20)).alias("_limit"))
+    chosen = ranked.join(F.broadcast(limits), (F.col("lang") == F.col("_lang")) & (F.pmod("rank", F.lit(1 << 20)) < F.col("_limit")))
+    sample = chosen.dropDuplicates(["lang", "rank"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
@@ -157,12 +162,12 @@ def identify_languages(
     declared: str | None = None,
     host: str | None = None,
     min_confidence: float = 0.5,
-    labelled_rows: int = LABELLED_ROWS,
+    texts_per_language: int = TEXTS_PER_LANGUAGE,
 ) -> DataFrame:
-    """``(*keys, language, confidence, accepted)``: one row per row of ``docs``.
+    """``(*keys, language, confidence, accepted, digest)``: one row per row of ``docs``.
 
-    ``labelled`` has ``text`` and ``lang``; about ``labelled_rows`` of its rows
-    are used.  ``declared`` and ``host`` name optional columns with a language
+    ``digest`` is the SHA-256 of the text.  ``labelled`` has ``text`` and
+    ``lang``; about ``texts_per_language`` texts of each language are used.  ``declared`` and ``host`` name optional columns with a language
     tag and a host name.  A row is accepted if it has words and its language
     reaches ``min_confidence``.  Null and empty texts have no words, nor have
     texts in a script that no labelled text uses: they are not accepted and have
@@ -170,9 +175,10 @@ def identify_languages(
     Without labelled texts no row has a language.
     """
     key_columns = [docs[k] for k in keys]
-    model = learn_languages(labelled, labelled_rows)
+    digest = F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256).alias("digest")
+    model = learn_languages(labelled, texts_per_language)
     if not model:
-        return docs.select(*key_columns, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"))
+        return docs.select(*key_columns, F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("confidence"), F.lit(False).alias("accepted"), digest)
     languages = list(model)
 
     def optional(name: str | None) -> Column:
@@ -186,6 +192,7 @@ def identify_languages(
         F.when(F.size(labels) > 1, F.get(labels, F.size(labels) - 1)).alias("_suffix"),
         domain.alias("_domain"),
         optional(host).alias("_host"),
+        digest.alias("_digest"),
         docs[text].cast("string").alias("text"),
     )
     weighed = _text_evidence(rows, model, languages)
@@ -197,6 +204,8 @@ def identify_languages(
     all_rows = sum(overall[i] or 0.0 for i in range(len(languages)))
     share = [((overall[i] or 0.0) + 1) / (all_rows + len(languages)) for i in range(len(languages))]
 
+    # Rows that lack a level meet no counts; spread by their digest, they do not all go to one task.
+    nothing = F.concat(F.lit("\0"), F.substring("_digest", 1, 3))
     fused = by_text
     scores = [F.col("likelihoods")[i] for i in range(len(languages))]
 
@@ -205,7 +214,7 @@ def identify_languages(
         nonlocal fused
         counts = spoken.where(F.col(level).isNotNull() & (F.col(level) != "")).groupBy(F.col(level).alias(f"{level}_key"))
         counts = counts.agg(*[F.sum(f"_p{i}").alias(f"{level}{i}") for i in range(len(languages))])
-        fused = fused.join(counts, F.col(level) == F.col(f"{level}_key"), "left")
+        fused = fused.join(counts, F.coalesce(F.nullif(F.col(level), F.lit("")), nothing) == F.col(f"{level}_key"), "left")
         own = [F.when(F.col("n_words") > 0, F.col(f"_p{i}")).otherwise(0.0) for i in range(len(languages))]
         return [F.coalesce(F.greatest(F.col(f"{level}{i}") - own[i], F.lit(0.0)), F.lit(0.0)) for i in range(len(languages))]
 
@@ -221,18 +230,21 @@ def identify_languages(
         prior = [(c + _PRIOR_ROWS * p) / (total + _PRIOR_ROWS) for c, p in zip(counts, prior)]
     chances = _normalised([s + F.log(p) for s, p in zip(scores, prior)])
     best = F.array_max(F.array(*[F.struct(p.alias("p"), F.lit(lang).alias("lang")) for p, lang in zip(chances, languages)]))
-    found = fused.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], "n_words", best.alias("best"))
+    found = fused.select(*[F.col(f"_k{i}").alias(k) for i, k in enumerate(keys)], "n_words", best.alias("best"), F.col("_digest").alias("digest"))
     has_words = F.col("n_words") > 0
     return found.select(
         *keys,
         F.when(has_words, F.col("best.lang")).alias("language"),
         F.when(has_words, F.col("best.p")).otherwise(0.0).alias("confidence"),
         (has_words & (F.col("best.p") >= min_confidence)).alias("accepted"),
+        "digest",
     )
 
 
-def keep_accepted(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id was accepted at least once."""
-    refused = found.groupBy("doc_id").agg(F.max("accepted").alias("any")).where(~F.col("any")).select(F.col("doc_id").alias("_refused"))
+def keep_accepted(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that were accepted, told apart by id and text."""
+    judged = found.groupBy(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).agg(F.max("accepted").alias("_any"))
     # Written first, so that Spark knows how few they are before it plans the join with the texts.
-    return docs.join(cut_lineage(refused, "refused"), docs[doc_id].eqNullSafe(F.col("_refused")), "left_anti")
+    refused = cut_lineage(judged.where(~F.col("_any")).drop("_any"), "refused")
+    same = docs[doc_id].eqNullSafe(refused["_id"]) & (F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256) == refused["_digest"])
+    return docs.join(refused, same, "left_anti")

@@ -37,7 +37,7 @@ _PREFIXES = (2 * _ID_BITS + 6, 2 * _ID_BITS, _ID_BITS)
 _WORDS_AT_ONCE = 1 << 19
 _TEXT_BYTES = 1 << 25
 # Text whose phrases make up one prefix partition.
-_PARTITION_BYTES = 1 << 24
+_PARTITION_BYTES = 1 << 22
 
 
 class PhraseTrie:
@@ -191,8 +191,10 @@ def _merge(rows: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Record
     Each partition also gives the number of its words, in a row without a phrase.
     """
     here, runs, words = None, [], 0
-    for row in chain((row for batch in rows for row in batch.to_pylist()), [None]):
-        if here and (row is None or here != (row["partition"], row["lang"])):
+    columns = ("partition", "lang", "words", "run")
+    for row in chain((dict(zip(columns, row)) for batch in rows for row in zip(*map(batch.column, columns))), [None]):
+        key = row and (row["partition"].as_py(), row["lang"].as_py())
+        if here and here != key:
             merged = pa.concat_tables(runs).group_by("phrase").aggregate([("n", "sum")])
             kept = merged.filter(pc.greater_equal(merged["n_sum"], min_count)).combine_chunks()
             phrases = pa.concat_arrays([*kept["phrase"].chunks, pa.nulls(1, pa.large_binary())]).cast(pa.large_string()).cast(pa.string())
@@ -200,9 +202,9 @@ def _merge(rows: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.Record
             yield pa.record_batch([pa.array([here[1]] * len(counts)), phrases, counts], ["lang", "phrase", "a"])
             runs, words = [], 0
         if row:
-            here = row["partition"], row["lang"]
-            runs.append(pa.ipc.open_stream(row["run"]).read_all())
-            words += row["words"]
+            here = key
+            runs.append(pa.ipc.open_stream(row["run"].as_buffer()).read_all())
+            words += row["words"].as_py()
 
 
 def count_phrases(
@@ -233,7 +235,8 @@ def count_phrases(
         yield from counts.spill(partitions)
 
     runs = rows.mapInArrow(count, "partition bigint, lang string, words bigint, run binary")
-    together = runs.repartition("partition").sortWithinPartitions("partition", "lang")
+    # Each task merges some partitions, one after the other.
+    together = runs.repartition(-(-partitions // 4), "partition").sortWithinPartitions("partition", "lang")
     return together.mapInArrow(lambda batches: _merge(batches, min_count), "lang string, phrase string, a bigint")
 
 

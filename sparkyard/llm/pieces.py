@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparkyard.llm.tokens import ChunkMemory, keep_in_worker, library_encoder, pack_ids, read_whole, utf8_texts
+from sparkyard.llm.tokens import keep_in_worker, pack_ids, read_whole, text_encoder, utf8_texts
 
 
 def token_pieces(
@@ -38,12 +38,12 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
 
-        memory = keep_in_worker(key, lambda: ChunkMemory(library_encoder(source.value)))
+        encode = keep_in_worker(key, lambda: text_encoder(source.value))
         end, step = pack_ids([end_id]), 4 * capacity
         for batch in batches:
             owners, piece, start, length, crc, parts = [], [], [], [], [], []
             for row, value in enumerate(utf8_texts(batch.column("text"))):
-                ids = b"".join([*memory.values(value.split()), end])
+                ids = encode(value) + end
                 for n, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     owners.append(row)

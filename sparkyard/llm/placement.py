@@ -119,18 +119,23 @@ def rank_within(pieces: DataFrame, key: str, order: list[Column], rank: str = "r
     return ranked.select(*pieces.columns, (F.col("_start") + F.col("_here") - 1).alias(rank))
 
 
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Complex numbers, which numpy orders by their first part, then their second; exact below 2^53."""
+    return first + 1j * second
+
+
 def place(ranked: DataFrame, runs: list[Run]) -> DataFrame:
     """``ranked`` pieces (``length``, ``rank``) with their ``sequence_id`` and ``offset``.
 
     The runs grow with the capacity, not with the data.
     """
-    shift = 1 << 48
     table = np.array(sorted(runs), dtype=np.int64).reshape(-1, 5)
-    starts = table[:, 0] * shift + table[:, 1]
+    # Pairs of length and first rank in order; as numbers they are too large for 64 bits.
+    starts = _pairs(table[:, 0], table[:, 1])
 
     @F.pandas_udf("sequence_id bigint, offset bigint")
     def find(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        run = table[np.searchsorted(starts, length.to_numpy() * shift + rank.to_numpy(), side="right") - 1]
+        run = table[np.searchsorted(starts, _pairs(length.to_numpy(), rank.to_numpy()), side="right") - 1]
         sequence, place = np.divmod(rank.to_numpy() - run[:, 1], run[:, 3])
         return pd.DataFrame({"sequence_id": run[:, 2] + sequence, "offset": run[:, 4] + place * length.to_numpy()})
 

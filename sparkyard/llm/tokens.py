@@ -10,12 +10,15 @@ not.  The memory of chunks is bounded and never changes a result.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 import re
-import struct
+import sys
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 import regex
@@ -36,14 +39,16 @@ class ChunkMemory:
         """The value of every chunk, in order; unknown ones are computed together."""
         found = list(map(self._now.get, chunks))
         if None in found:
-            missing = {c for c, v in zip(chunks, found) if v is None}
+            places = [i for i, v in enumerate(found) if v is None]
+            missing = {chunks[i] for i in places}
             known = {c: self._before[c] for c in missing if c in self._before}
             new = [c for c in missing if c not in known]
             known.update(zip(new, self._compute(new)))
             if len(self._now) + len(known) > self._size:
                 self._before, self._now = self._now, {}
             self._now.update(known)
-            found = [known[c] if v is None else v for c, v in zip(chunks, found)]
+            for i in places:
+                found[i] = known[chunks[i]]
         return found
 
 
@@ -54,12 +59,17 @@ _kept: dict[str, object] = {}
 def keep_in_worker(key: str, make: Callable[[], object]):
     """What ``make`` gives, made once in each Python worker that Spark uses again.
 
-    Only the latest is kept, so that a worker's memory does not grow from job
-    to job; ``key`` tells values apart.
+    Only the latest is kept, and what the one before it took goes back to the
+    system first, so that a worker's memory does not grow from job to job;
+    ``key`` tells values apart.
     """
     if key not in _kept:
         _kept.clear()
+        gc.collect()
         pa.default_memory_pool().release_unused()
+        give_back = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if give_back:
+            give_back(0)
         _kept[key] = make()
     return _kept[key]
 
@@ -83,13 +93,13 @@ def read_whole(spark: SparkSession, path: str) -> str:
 class WordTokenizer:
     """The text side of a word-level BPE tokenizer file: normalising, special tokens, splitting.
 
-    ``encode_word`` turns one byte-level word into token ids; the caller brings
+    ``encode_words`` turns byte-level words into token ids; the caller brings
     it, so the same splitting serves the library's model and a model of one's
     own.  Only files whose words never span white space are accepted: a split
     pattern followed by byte-level letters, without a prefix space.
     """
 
-    def __init__(self, tokenizer_json: str, encode_word: Callable[[str], Sequence[int]]):
+    def __init__(self, tokenizer_json: str, encode_words: Callable[[list[str]], list[bytes]]):
         settings = json.loads(tokenizer_json)
         steps = (settings.get("pre_tokenizer") or {}).get("pretokenizers", [])
         if [s["type"] for s in steps] != ["Split", "ByteLevel"] or steps[1]["add_prefix_space"]:
@@ -99,8 +109,20 @@ class WordTokenizer:
         self._nfc, self._lower = "NFC" in kinds, "Lowercase" in kinds
         self._find = regex.compile(steps[0]["pattern"]["Regex"]).findall
         self.special = {t["content"]: t["id"] for t in settings["added_tokens"]}
+        self._special_lower = [t.lower().encode() for t in self.special]
         self._cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self._words = ChunkMemory(lambda words: [pack_ids(encode_word(byte_letters(w))) for w in words], size=MEMORY_CHUNKS // 3)
+        self._encode_words = encode_words
+
+    def chunks(self, text: bytes) -> list[bytes]:
+        """What stands between ASCII white space, with A-Z in lower case if the tokenizer does so anyway.
+
+        Then fewer chunks differ.  Case is kept where a special token may stand.
+        """
+        if self._lower:
+            lower = text.lower()
+            if not any(map(lower.__contains__, self._special_lower)):
+                text = lower
+        return text.split()
 
     def _plain(self, text: str) -> list[bytes]:
         """Ids of each part of ``text`` between blanks."""
@@ -110,7 +132,7 @@ class WordTokenizer:
             # Letter by letter: no special form of sigma at the end of a word.
             text = text.replace("\u03a3", "\u03c3").lower()
         found = list(map(self._find, text.split(" ")))
-        ids = iter(self._words.values([word for words in found for word in words]))
+        ids = iter(self._encode_words([word for words in found for word in words]))
         return [next(ids) if len(words) == 1 else b"".join(islice(ids, len(words))) for words in found]
 
     def _with_special(self, text: str) -> bytes:
@@ -128,7 +150,17 @@ class WordTokenizer:
 
 
 def pack_ids(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    """Ids as little-endian unsigned 32-bit integers."""
+    return pack_all([ids])[0]
+
+
+def pack_all(lists: Sequence[Sequence[int]]) -> list[bytes]:
+    """Each list of ids as bytes."""
+    packed = array("I", chain.from_iterable(lists))
+    if sys.byteorder == "big":
+        packed.byteswap()
+    flat, ends = packed.tobytes(), [0, *accumulate(4 * len(ids) for ids in lists)]
+    return [flat[start:end] for start, end in zip(ends, ends[1:])]
 
 
 def byte_letters(word: str) -> str:
@@ -146,9 +178,11 @@ def _byte_letters() -> dict[int, int]:
 BYTE_LETTERS = _byte_letters()
 
 
-def library_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
-    """Encodes chunks with the model of the ``tokenizers`` library."""
+def text_encoder(tokenizer_json: str) -> Callable[[bytes], bytes]:
+    """Encodes whole texts with the model of the ``tokenizers`` library, remembering chunks."""
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer_json).model
-    return WordTokenizer(tokenizer_json, lambda word: [t.id for t in model.tokenize(word)]).encode
+    words = WordTokenizer(tokenizer_json, lambda words: pack_all([[t.id for t in model.tokenize(byte_letters(w))] for w in words]))
+    memory = ChunkMemory(words.encode)
+    return lambda text: b"".join(memory.values(words.chunks(text)))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from sparkyard.llm.encoding import encode_documents, encoding_digests
 from sparkyard.llm.matrices import packed_matrices
 from sparkyard.llm.packing import pack_documents, plan_packing, reduce_by_dominance
-from sparkyard.llm.placement import best_fit_decreasing
+from sparkyard.llm.placement import best_fit_decreasing, place
 
 SPECIAL = ["<|endoftext|> hi<|startoftext|>x", "<|ENDOFTEXT|> I'LL", "ΣΑΣ ΟΔΟΣ", "é́ i̇İ", "x y\x1cz", "漢字 🎉"]
 
@@ -61,6 +61,24 @@ def test_packing_is_gapless_and_whole(odd_docs, library, tokenizer_path):
     assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows) == want
 
 
+@pytest.mark.parametrize("capacity", [4096, 32_768, 65_536])
+def test_places_at_large_capacities(spark, capacity):
+    pick = np.random.default_rng(capacity)
+    lengths = [capacity, capacity - 1, *pick.integers(1, capacity, size=300).tolist(), *[7] * 50]
+    ranked, seen = [], Counter()
+    for length in lengths:
+        ranked.append((length, seen[length]))
+        seen[length] += 1
+    pieces = spark.createDataFrame(ranked, "length bigint, rank bigint")
+    for plan in (best_fit_decreasing(seen, capacity), plan_packing(seen, capacity)):
+        sequences = defaultdict(list)
+        for r in place(pieces, plan).collect():
+            sequences[r.sequence_id].append((r.offset, r.length))
+        for places in sequences.values():
+            ends = [offset + length for offset, length in sorted(places)]
+            assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= capacity
+
+
 def test_matrices_hold_every_token(odd_docs, library, tokenizer_path):
     found = defaultdict(list)
     for m in packed_matrices(odd_docs, tokenizer_path, capacity=256, rows_per_matrix=4).collect():
