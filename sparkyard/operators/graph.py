@@ -12,6 +12,10 @@
   rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
   (SoCC 2014), until every vertex points straight at the least id of its
   component; it needs O(log^2 n) rounds, not one per hop of the diameter.
+* :func:`pagerank` repeats one join and one aggregation until a bound on the
+  distance to the solution is met.
+* :func:`triangle_counts` follows links from the vertex with fewer neighbours to
+  the one with more, so that a hub starts few of the paths to be closed.
 """
 
 from __future__ import annotations
@@ -172,12 +176,83 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         before = after
     else:
         raise RuntimeError("connected components did not converge")
-    vertices = (
-        edges.select(F.col("src").alias("hero_id"))
-        .unionByName(edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("hero_id")))
-        .distinct()
-    )
     parent = pairs.select(F.col("hi").alias("hero_id"), F.col("lo").alias("component_id"))
-    return vertices.join(parent, "hero_id", "left").select(
+    return all_vertices(edges).join(parent, "hero_id", "left").select(
         "hero_id", F.coalesce(F.col("component_id"), F.col("hero_id")).alias("component_id")
     )
+
+
+def all_vertices(edges: DataFrame) -> DataFrame:
+    """``(hero_id)``: every ``src``, also those without neighbours, and every non-NULL ``dst``."""
+    ends = _links(edges).select(F.col("dst").alias("hero_id"))
+    return edges.select(F.col("src").alias("hero_id")).unionByName(ends).distinct()
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001, max_rounds: int = 200) -> DataFrame:
+    """``(hero_id, pagerank)`` over all vertices; each value is within ``tolerance`` of the solution, relatively.
+
+    Parallel links count each time.  The weight of vertices without links is
+    shared out evenly.
+
+    Ranks x solve x = b + M x, where b, the share every vertex has, and M have no
+    negative entries.  If a round changes no rank by more than ``tolerance`` times
+    b, the solution differs from the ranks by no more than ``tolerance`` times
+    itself, because it is what M makes of b.
+    """
+    outgoing = _links(edges).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    degree = _links(edges).groupBy(F.col("src").alias("_from")).agg(F.count(F.lit(1)).alias("degree"))
+    weights = outgoing.join(degree, F.col("src") == F.col("_from")).select("src", "dst", (F.col("n") / F.col("degree")).alias("weight"))
+    vertices = all_vertices(edges).join(degree, F.col("hero_id") == F.col("_from"), "left")
+    ranks, seen = cut_lineage_measured(
+        vertices.select("hero_id", F.col("degree").isNull().alias("open"), F.lit(1.0).alias("x")),
+        "ranks", n=F.count(F.lit(1)), lost=F.count(F.when(F.col("open"), 1)),
+    )
+    # Ranks are kept as multiples of the even share 1 / n.
+    total, lost = seen["n"], seen["lost"] or 0
+    weights = weights.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_rounds if total else 0):
+            received = weights.join(ranks, F.col("src") == F.col("hero_id")).groupBy("dst").agg(F.sum(F.col("x") * F.col("weight")).alias("s"))
+            fresh = (1 - damping) + damping * (F.coalesce("s", F.lit(0.0)) + lost / total)
+            moved = ranks.join(received, F.col("hero_id") == F.col("dst"), "left").select("hero_id", "open", fresh.alias("x"), F.col("x").alias("before"))
+            ranks, seen = cut_lineage_measured(
+                moved, "ranks",
+                change=F.max(F.abs(F.col("x") - F.col("before"))), lost=F.coalesce(F.sum(F.when(F.col("open"), F.col("x"))), F.lit(0.0)),
+            )
+            lost = seen["lost"]
+            if seen["change"] <= tolerance * (1 - damping):
+                break
+        else:
+            if total:
+                raise RuntimeError("the ranks did not settle")
+    finally:
+        weights.unpersist()
+    return ranks.select("hero_id", (F.col("x") / max(total, 1)).alias("pagerank"))
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``(hero_id, neighbours, triangles)`` for every vertex, whichever end lists a link.
+
+    Repeated links count once and self-links are ignored.
+    """
+    pairs = cut_lineage(_undirected_pairs(edges), "pairs")
+    both = pairs.select(F.col("hi").alias("v")).unionByName(pairs.select(F.col("lo").alias("v")))
+    degrees = cut_lineage(both.groupBy("v").agg(F.count(F.lit(1)).alias("neighbours")), "neighbours")
+
+    def degree_of(end: str) -> DataFrame:
+        return degrees.select(F.col("v").alias(end), F.col("neighbours").alias(f"n_{end}"))
+
+    # No vertex has more than sqrt(2 x links) links to vertices with as many neighbours or more.
+    up = F.struct("n_hi", "hi") > F.struct("n_lo", "lo")
+    directed = cut_lineage(
+        pairs.join(degree_of("hi"), "hi").join(degree_of("lo"), "lo").select(
+            F.when(up, F.col("lo")).otherwise(F.col("hi")).alias("few"), F.when(up, F.col("hi")).otherwise(F.col("lo")).alias("many")
+        ),
+        "directed",
+    )
+    one, other = directed.select("few", F.col("many").alias("lo")), directed.select(F.col("few").alias("same"), F.col("many").alias("hi"))
+    open_paths = one.join(other, (F.col("few") == F.col("same")) & (F.col("lo") < F.col("hi"))).select("few", "lo", "hi")
+    corners = open_paths.join(pairs, ["lo", "hi"]).select(F.explode(F.array("few", "lo", "hi")).alias("corner"))
+    triangles = corners.groupBy("corner").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = all_vertices(edges).join(degrees, F.col("hero_id") == F.col("v"), "left").join(triangles, F.col("hero_id") == F.col("corner"), "left")
+    return counted.select("hero_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("neighbours", "triangles")])

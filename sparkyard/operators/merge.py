@@ -6,8 +6,9 @@ greatest per key.  Taking a maximum is associative, commutative and
 idempotent, so loading a feed in any split into batches gives the same table
 as one load, and merging the same batch twice changes nothing.
 
-Each merge writes a new version folder under the table path and never
-rewrites an old one, so a failed merge leaves the previous version readable.
+Each merge writes a new version of the table and never changes an old one, so a
+failed merge leaves the table as it was.  Merges may overlap: one that finds its
+version taken merges again, into the version that was quicker.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.sources.folders import numbered_folders
+from sparkyard.sources.versions import commit_version, newest_version, write_version_data
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], versions: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -30,19 +31,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], versions: Sequence[str]
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in list(versions) + list(values)])
 
 
-def table_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Committed versions of a keyed table, oldest first."""
-    return numbered_folders(spark, table_path, "version")
-
-
-def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version of the table, or None if it has none."""
-    versions = table_versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path.rstrip('/')}/version={versions[-1]}")
-
-
 def merge_into(
     spark: SparkSession,
     table_path: str,
@@ -57,16 +45,10 @@ def merge_into(
     version tuple.
     """
     columns = list(keys) + list(versions) + list(values)
-    # A folder that a failed merge left half-written keeps its number.  Listed before the
-    # table is read: if another merge commits meanwhile, the write below meets its folder
-    # and fails instead of hiding it.
-    started = numbered_folders(spark, table_path, "version", committed_only=False)
     incoming = batch.select(*columns)
-    committed = table_versions(spark, table_path)
-    current = spark.read.parquet(f"{table_path.rstrip('/')}/version={committed[-1]}") if committed else None
-    merged_input = incoming if current is None else current.select(*columns).unionByName(incoming)
-    merged = latest_per_key(merged_input, keys, versions, values)
-    next_version = max(started, default=0) + 1
-    target = f"{table_path.rstrip('/')}/version={next_version}"
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    while True:
+        number, folder = newest_version(spark, table_path)
+        rows = incoming if folder is None else spark.read.parquet(folder).select(*columns).unionByName(incoming)
+        written = write_version_data(latest_per_key(rows, keys, versions, values), table_path)
+        if commit_version(spark, table_path, number + 1, written):
+            return spark.read.parquet(f"{table_path.rstrip('/')}/{written}")

@@ -89,6 +89,26 @@ def hero_components(hero_lines: DataFrame) -> DataFrame:
     return graph.connected_components(hero_edges(hero_lines))
 
 
+def hero_pagerank(hero_lines: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``(hero_id, name, pagerank)``: importance of every hero, links from important ones weighing more.
+
+    Links lead from the hero a line begins with to those it lists.
+    """
+    ranks = graph.pagerank(hero_edges(hero_lines))
+    return ranks.join(heroes.select("hero_id", "name"), "hero_id", "left").select("hero_id", "name", "pagerank")
+
+
+def hero_clustering(hero_lines: DataFrame) -> DataFrame:
+    """``(hero_id, neighbours, triangles, clustering)``: how closely each hero's companions know each other.
+
+    ``clustering`` is the share of pairs of neighbours that are linked, 0 with
+    fewer than two neighbours.
+    """
+    counts = graph.triangle_counts(hero_edges(hero_lines))
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counts.withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).otherwise(0.0))
+
+
 # SQL stating the result.  The parse mirrors the adjacency reader: split on white-space
 # runs, a valid line starts with an integer, later integer tokens are neighbours.
 HERO_EDGES_SQL = r"""
@@ -131,6 +151,17 @@ SELECT v AS hero_id, MIN(label) AS component_id FROM reach GROUP BY v
 """
 
 
+HERO_CLUSTERING_SQL = f"""
+WITH e AS (SELECT src, dst FROM ({HERO_EDGES_SQL}) WHERE dst IS NOT NULL),
+u AS (SELECT src AS a, dst AS b FROM e WHERE src <> dst UNION SELECT dst, src FROM e WHERE src <> dst),
+verts AS (SELECT src AS v FROM ({HERO_EDGES_SQL}) UNION SELECT dst FROM e),
+d AS (SELECT a AS v, COUNT(*) AS n FROM u GROUP BY a),
+t AS (SELECT x.a AS v, COUNT(*) AS n FROM u x JOIN u y ON x.a = y.a AND x.b < y.b JOIN u z ON z.a = x.b AND z.b = y.b GROUP BY x.a)
+SELECT v AS hero_id, COALESCE(d.n, 0) AS neighbours, COALESCE(t.n, 0) AS triangles,
+       CASE WHEN d.n > 1 THEN COALESCE(t.n, 0) / (d.n * (d.n - 1) / 2) ELSE 0.0 END AS clustering
+FROM verts LEFT JOIN d USING (v) LEFT JOIN t USING (v)
+"""
+
 # The default search starts at the most connected hero and looks for the
 # greatest hero id that starts a line.
 DEFAULT_SOURCE_SQL = f"(SELECT hero_id FROM ({HERO_DEGREES_SQL}) ORDER BY degree DESC, hero_id LIMIT 1)"
@@ -214,3 +245,11 @@ def degrees_of_separation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_components(read_table(spark, data_dir, "hero_lines"))
+
+
+def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_pagerank(read_table(spark, data_dir, "hero_lines"), read_table(spark, data_dir, "heroes"))
+
+
+def hero_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_clustering(read_table(spark, data_dir, "hero_lines"))

@@ -131,6 +131,12 @@ WHERE r.rank <= 20 ORDER BY r.rank
 """
 
 
+def movie_genres(movies: DataFrame) -> DataFrame:
+    """``(movie_id, genre)``: each movie's distinct genres."""
+    genres = F.explode(F.array_distinct(F.split("genres", r"\|")))
+    return movies.where(F.col("genres").isNotNull()).select("movie_id", genres.alias("genre"))
+
+
 def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """``(genre, n, avg_rating, movies)`` over the '|'-separated genres of each movie.
 
@@ -141,10 +147,7 @@ def genre_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = _rated(ratings).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("bigint")).alias("total")
     )
-    genres = movies.where(F.col("genres").isNotNull()).select(
-        "movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")
-    )
-    joined = per_movie.join(genres, "movie_id")
+    joined = per_movie.join(movie_genres(movies), "movie_id")
     return joined.groupBy("genre").agg(
         F.sum("n").alias("n"),
         (F.sum("total") / F.sum("n")).alias("avg_rating"),

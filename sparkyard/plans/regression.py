@@ -123,6 +123,30 @@ def house_price_tree_predictions(sales: DataFrame, seed: int = 42, max_depth: in
     return model.transform(test).select("sale_id", "label", "prediction")
 
 
+def house_price_model_comparison(sales: DataFrame, seed: int = 42) -> DataFrame:
+    """``(model, n_test, rmse, baseline_rmse, best)`` of the linear model and the tree on the same held-out sales.
+
+    The baseline predicts the mean training price.  ``best`` marks the smaller
+    error, the linear model's if they are equal.
+    """
+    complete = sales.dropna(subset=HOUSE_FEATURES + [HOUSE_LABEL])
+    train, test = split_rows(complete, "sale_id", seed)
+    linear = linear_regression_model(train, HOUSE_FEATURES, HOUSE_LABEL)
+    predicted = {
+        "linear": predict_with_labels(linear, test, HOUSE_FEATURES, "sale_id", HOUSE_LABEL),
+        "tree": house_price_tree_predictions(sales, seed),
+    }
+    mean = F.lit(train.agg(F.avg(HOUSE_LABEL)).first()[0])
+
+    def rmse(prediction):
+        return F.sqrt(F.avg((prediction - F.col("label")) ** 2))
+
+    rows = [(name, *p.agg(F.count(F.lit(1)), rmse(F.col("prediction")), rmse(mean)).first()) for name, p in predicted.items()]
+    best = min(rows, key=lambda row: math.inf if row[2] is None else row[2])[0]
+    schema = "model string, n_test bigint, rmse double, baseline_rmse double, best boolean"
+    return sales.sparkSession.createDataFrame([(*row, row[0] == best) for row in rows], schema)
+
+
 LINEAR_REGRESSION_COEFFICIENTS_SQL = """
 WITH m AS (SELECT AVG(feature) AS mx, AVG(label) AS my, STDDEV_POP(feature) AS sx, STDDEV_POP(label) AS sy,
                   CORR(feature, label) AS r
@@ -154,3 +178,7 @@ def house_sales_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_price_tree_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return house_price_tree_predictions(read_table(spark, data_dir, "house_sales"))
+
+
+def house_price_model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return house_price_model_comparison(read_table(spark, data_dir, "house_sales"))

@@ -9,11 +9,13 @@ aggregation, once per station.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.functions.units import fixed_decimals, is_reading, tenths_celsius_to_fahrenheit
+from sparkyard.session import scratch_path
 from sparkyard.sources.tables import read_table
+from sparkyard.sources.versions import publish
 
 
 def _measure_is(name: str, match: str) -> Column:
@@ -89,6 +91,60 @@ def station_yearly_precip(obs: DataFrame) -> DataFrame:
     return per_year.select("station_id", "year", (F.col("total") / 10).alias("precip_mm"), "days")
 
 
+def check_readings(obs: DataFrame) -> DataFrame:
+    """TMIN, TMAX and PRCP readings with ``reason``: the first check they fail, NULL if none.
+
+    Checks in order: 'value_missing' (NULL, NaN or the sentinel), 'quality_failed'.
+    """
+    missing = ~F.coalesce(is_reading(F.col("value")), F.lit(False)) | F.isnan("value")
+    reason = F.when(missing, "value_missing").when(F.col("q_flag").isNotNull(), "quality_failed")
+    return obs.where(F.col("measure").isin("TMIN", "TMAX", "PRCP")).withColumn("reason", reason)
+
+
+def daily_weather(checked: DataFrame) -> DataFrame:
+    """``(station_id, obs_date, tmin_f, tmax_f, precip_mm)`` for each day with an accepted reading."""
+    def value(measure: str) -> Column:
+        return F.when(F.col("measure") == measure, F.col("value"))
+
+    days = checked.where(F.col("reason").isNull()).groupBy("station_id", "obs_date").agg(
+        F.min(value("TMIN")).alias("low"), F.max(value("TMAX")).alias("high"), F.max(value("PRCP")).alias("rain")
+    )
+    return days.select(
+        "station_id", "obs_date",
+        tenths_celsius_to_fahrenheit(F.col("low")).alias("tmin_f"),
+        tenths_celsius_to_fahrenheit(F.col("high")).alias("tmax_f"),
+        (F.col("rain").cast("double") / 10).alias("precip_mm"),
+    )
+
+
+def weather_daily_table(obs: DataFrame, tables_dir: str) -> DataFrame:
+    """Publish the tables ``daily`` and ``quarantine`` below ``tables_dir`` and return the first.
+
+    Every reading is either in a day or in quarantine, with its reason.
+    """
+    checked = check_readings(obs)
+    publish(checked.where(F.col("reason").isNotNull()), f"{tables_dir}/quarantine")
+    return publish(daily_weather(checked), f"{tables_dir}/daily")
+
+
+def station_month_anomalies(obs: DataFrame) -> DataFrame:
+    """``(station_id, year, month, days, mean_f, normal_f, anomaly_f)``: each month against other years.
+
+    A day's temperature is the mean of its lowest and highest.  ``normal_f`` is
+    the mean of the same month's means in all other years, NULL without any.
+    """
+    days = daily_weather(check_readings(obs)).where(F.col("tmin_f").isNotNull() & F.col("tmax_f").isNotNull())
+    months = days.groupBy(
+        "station_id",
+        F.expr("obs_date div 10000").cast("int").alias("year"),
+        F.expr("obs_date div 100 % 100").cast("int").alias("month"),
+    ).agg(F.count(F.lit(1)).alias("days"), F.avg((F.col("tmin_f") + F.col("tmax_f")) / 2).alias("mean_f"))
+    years = Window.partitionBy("station_id", "month")
+    others = F.count(F.lit(1)).over(years) - 1
+    normal = F.when(others > 0, (F.sum("mean_f").over(years) - F.col("mean_f")) / others)
+    return months.withColumn("normal_f", normal).withColumn("anomaly_f", F.col("mean_f") - F.col("normal_f"))
+
+
 def _fahrenheit_sql(col: str) -> str:
     return f"ROUND(CAST({col} AS DOUBLE) * 0.1::DOUBLE * 1.8::DOUBLE + 32.0::DOUBLE, 2)"
 
@@ -136,6 +192,24 @@ GROUP BY 1, 2
 """
 
 
+WEATHER_DAILY_TABLE_SQL = f"""
+SELECT station_id, obs_date,
+       {_fahrenheit_sql("MIN(CASE WHEN measure = 'TMIN' THEN value END)")} AS tmin_f,
+       {_fahrenheit_sql("MAX(CASE WHEN measure = 'TMAX' THEN value END)")} AS tmax_f,
+       CAST(MAX(CASE WHEN measure = 'PRCP' THEN value END) AS DOUBLE) / 10 AS precip_mm
+FROM observations WHERE measure IN ('TMIN', 'TMAX', 'PRCP') AND value IS NOT NULL AND value <> -9999 AND NOT ISNAN(value) AND q_flag IS NULL
+GROUP BY station_id, obs_date
+"""
+
+STATION_MONTH_ANOMALIES_SQL = f"""
+WITH m AS (SELECT station_id, CAST(obs_date // 10000 AS INTEGER) AS year, CAST(obs_date // 100 % 100 AS INTEGER) AS month,
+                  COUNT(*) AS days, AVG((tmin_f + tmax_f) / 2) AS mean_f
+           FROM ({WEATHER_DAILY_TABLE_SQL}) WHERE tmin_f IS NOT NULL AND tmax_f IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, (SELECT AVG(o.mean_f) FROM m o WHERE o.station_id = m.station_id AND o.month = m.month AND o.year <> m.year) AS normal_f FROM m)
+SELECT *, mean_f - normal_f AS anomaly_f FROM n
+"""
+
+
 def station_min_temp_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_min_temp(read_table(spark, data_dir, "observations"))
 
@@ -158,3 +232,11 @@ def station_temp_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_yearly_precip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_yearly_precip(read_table(spark, data_dir, "observations"))
+
+
+def weather_daily_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return weather_daily_table(read_table(spark, data_dir, "observations"), scratch_path(spark, "weather"))
+
+
+def station_month_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_month_anomalies(read_table(spark, data_dir, "observations"))

@@ -104,3 +104,22 @@ def test_ml_line_predictions_match_closed_form(spark, medium_dir):
     assert ml.keys() == closed.keys()
     assert all(math.isclose(ml[k], closed[k], rel_tol=1e-6, abs_tol=1e-6) for k in ml)
     assert math.isclose(model.coefficients[0], slope, rel_tol=1e-6)
+
+
+def test_model_comparison_beats_the_mean(spark, medium_dir):
+    rows = {r.model: r for r in regression.house_price_model_comparison(read_table(spark, medium_dir, "house_sales")).collect()}
+    assert set(rows) == {"linear", "tree"} and rows["linear"].n_test == rows["tree"].n_test
+    assert all(r.rmse < r.baseline_rmse for r in rows.values())
+    assert [r.best for r in sorted(rows.values(), key=lambda r: r.rmse)] == [True, False]
+
+
+def test_saved_factors_are_those_of_the_model(spark, small_dir, work_dir):
+    ratings = read_table(spark, small_dir, "ratings")
+    factors = recommend.als_model_factors(spark, ratings, f"{work_dir}/model").collect()
+    rated = ratings.where("rating is not null")
+    assert {r.id for r in factors if r.kind == "user"} == {r.user_id for r in rated.collect()}
+    assert {r.id for r in factors if r.kind == "movie"} == {r.movie_id for r in rated.collect()}
+    vectors = {(r.kind, r.id): r.features for r in factors}
+    for r in recommend.als_fit(ratings).transform(recommend.training_rows(ratings).limit(20)).collect():
+        product = sum(a * b for a, b in zip(vectors["user", r.user], vectors["movie", r.item]))
+        assert math.isclose(product, r.prediction, rel_tol=1e-3, abs_tol=1e-3)

@@ -7,11 +7,13 @@ import os
 
 import pytest
 
+from sparkyard.operators import merge
 from sparkyard.operators.lookup import attach_label
-from sparkyard.plans import feed, purchases, similarity
+from sparkyard.plans import books, feed, purchases, similarity
 from sparkyard.sources import delimited
 from sparkyard.sources.adjacency import adjacency_edges
 from sparkyard.sources.sinks import read_delimited, write_delimited
+from sparkyard.sources.versions import commit_version, newest_version, publish, read_published, write_version_data
 from tests.helpers import bag
 
 
@@ -143,11 +145,46 @@ def test_label_lookup_keeps_every_row(spark):
     assert found == bag([(1, "One"), (2, "Two"), (None, None), (9, None), (1, "One")])
 
 
+def test_overlapping_merges_are_both_kept(spark, work_dir, monkeypatch):
+    rows = _feed(spark).collect()
+    table = f"{work_dir}/current"
+    commit, late = merge.commit_version, []
+
+    def commit_after_another_merge(*args):
+        if not late:
+            late.append(True)
+            feed.upsert_current_ratings(spark, table, spark.createDataFrame(rows[5:], _feed(spark).schema))
+        return commit(*args)
+
+    monkeypatch.setattr(merge, "commit_version", commit_after_another_merge)
+    result = feed.upsert_current_ratings(spark, table, spark.createDataFrame(rows[:5], _feed(spark).schema))
+    assert bag(result.collect()) == bag(feed.current_ratings(_feed(spark)).collect())
+    assert newest_version(spark, table)[0] == 2
+
+
+def test_a_published_table_is_replaced(spark, work_dir):
+    assert read_published(spark, f"{work_dir}/t") is None
+    for n in (3, 1):
+        publish(spark.range(n), f"{work_dir}/t")
+        assert read_published(spark, f"{work_dir}/t").count() == n
+    folder = write_version_data(spark.range(7), f"{work_dir}/t")
+    assert not commit_version(spark, f"{work_dir}/t", 2, folder)
+    assert read_published(spark, f"{work_dir}/t").count() == 1
+
+
+def test_look_up_reads_one_part_of_the_index(spark, work_dir):
+    lines = [(1, 1, "Café, café!"), (1, 2, ""), (1, 3, "The cafe; the CAFÉ"), (2, 1, "the end")]
+    books.write_word_index(spark.createDataFrame(lines, "book_id bigint, line_no int, value string"), f"{work_dir}/index")
+    found = books.look_up_word(spark, f"{work_dir}/index", "CAFÉ")
+    assert [tuple(r) for r in found.collect()] == [(1, 3, [1, 3])]
+    assert "PartitionFilters: [isnotnull(part" in found._jdf.queryExecution().toString()
+
+
 def test_merge_after_a_half_written_version(spark, work_dir):
     ratings = _feed(spark)
     table = f"{work_dir}/current"
     feed.upsert_current_ratings(spark, table, ratings.limit(3))
-    os.makedirs(f"{table}/version=2/_temporary")  # what a merge leaves that died while writing
+    os.makedirs(f"{table}/data-0/_temporary")  # what a merge leaves that died while writing
     result = feed.upsert_current_ratings(spark, table, ratings)
     assert bag(result.collect()) == bag(feed.current_ratings(ratings).collect())
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkyard.plans import logs
 from sparkyard.streaming import logs as stream_logs
 from sparkyard.streaming import ratings as stream_ratings
-from tests.helpers import bag
+from tests.helpers import assert_same, bag
 
 # Made-up log lines for the tests, malformed ones included.
 LINES = [
@@ -176,3 +176,18 @@ def test_a_retried_trigger_is_read_once(spark, work_dir):
         rows.write.parquet(stream_logs.attempt_path(f"{work_dir}/tab", 7))
     read = stream_logs.read_batches(spark, f"{work_dir}/tab", "status int, n bigint")
     assert bag(read.collect()) == bag(rows.collect())
+
+
+def test_trending_movies_restart_and_late_rows(spark, small_dir, work_dir):
+    ratings = spark.read.parquet(f"{small_dir}/ratings.parquet")
+    movies = spark.read.parquet(f"{small_dir}/movies.parquet")
+    source, work = f"{work_dir}/in", f"{work_dir}/work"
+    # The latest years come first, so all later files bring late rows.
+    parts = [ratings.where("rated_at >= '2023-01-01'"), ratings.where("rated_at < '2021-01-01'"),
+             ratings.where("rated_at >= '2021-01-01' and rated_at < '2023-01-01' or rated_at is null")]
+    for part in parts:
+        part.repartition(3).write.mode("append").parquet(source)
+        found = stream_ratings.stream_trending_movies(spark, source, work, movies, files_per_trigger=2)
+    whole = stream_ratings.stream_trending_movies(spark, source, f"{work_dir}/once", movies)
+    assert bag(found.collect()) == bag(whole.collect())
+    assert_same(found, small_dir, stream_ratings.STREAM_TRENDING_MOVIES_SQL)
