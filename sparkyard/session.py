@@ -72,3 +72,11 @@ def cut_lineage_measured(df: DataFrame, label: str, **metrics: Column) -> tuple[
     seen = Observation(label)
     df.observe(seen, *[expr.alias(name) for name, expr in metrics.items()]).write.parquet(path)
     return spark.read.parquet(path), seen.get
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
