@@ -49,6 +49,9 @@ _RARITY = math.log(1000)
 # Examples per format from which its automaton is inferred.
 EXAMPLES = 400
 
+# The longest credential to learn from; longer ones are found all the same.
+LONGEST_EXAMPLE = 256
+
 # Strings whose scores a Python worker remembers, and the longest of them.
 _REMEMBERED, _REMEMBERED_LENGTH = 200_000, 100
 
@@ -107,11 +110,16 @@ def _finder(formats: list[tuple[Automaton, float]], ordinary: Automaton | None)
 def _text_spans(text: str, find: Callable[[str], tuple]) -> list[dict]:
     """The stated findings and the learned ones that overlap none of them, by start and kind."""
     found = list(stated_spans(text))
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    # Both come in order: the stated findings that end before a candidate are done with.
+    at = reached = 0
     for m in CANDIDATE.finditer(text):
         for a, b in find(m[0]):
             start, end = m.start() + a, m.start() + b
-            if not any(a < end and start < b for a, b in taken):
+            while at < len(taken) and taken[at][0] < end:
+                reached = max(reached, taken[at][1])
+                at += 1
+            if reached <= start:
                 found.append((LEARNED, start, end, text[start:end]))
     found.sort(key=lambda s: (s[1], (*KINDS, LEARNED).index(s[0])))
     return [dict(zip(("kind", "start", "end", "value"), span)) for span in found]
@@ -124,7 +132,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", wi
     in order of start, then kind.  Null and empty texts have none.  Null and
     repeated ids give a row each.  A stated format is learned from
     ``least_examples`` distinct credentials on; with fewer, only what has the stated
-    format itself is found.
+    format itself is found.  So many strings of ordinary text are needed as well
+    to compare candidates with it.
     """
     whole = F.struct(*[docs[c].cast("string").alias(c) if c == text else docs[c] for c in docs.columns] if with_rows else [docs[text].cast("string").alias(text)])
     rows = docs.select(docs[doc_id].alias("doc_id"), whole.alias("row"))
@@ -155,11 +164,11 @@ def _example_values(docs: DataFrame, text: str) -> DataFrame:
             for content in utf8_texts(batch.column("text")):
                 body = content.decode("utf-8", "replace")
                 stated = list(stated_spans(body))
-                found += [(kind, value) for kind, _, _, value in stated]
+                found += [(kind, value) for kind, _, _, value in stated if len(value) <= LONGEST_EXAMPLE]
                 # The texts with the smallest hashes give a string each.
                 rank = zlib.crc32(content)
                 if not stated and (len(ordinary) < 2 * EXAMPLES or -rank > ordinary[0][0]):
-                    runs = CANDIDATE.findall(body)
+                    runs = [run for run in CANDIDATE.findall(body) if len(run) <= LONGEST_EXAMPLE]
                     if runs:
                         (heapq.heappush if len(ordinary) < 2 * EXAMPLES else heapq.heapreplace)(ordinary, (-rank, runs[rank % len(runs)]))
             yield examples(found)
@@ -176,7 +185,7 @@ def learn_formats(values: DataFrame, examples: int = EXAMPLES, least_examples: i
     """An automaton per stated format with the least score of a likely credential, and one of ordinary text.
 
     ``values`` has ``kind`` and ``value``.  Each automaton is inferred
-    from up to ``examples`` distinct values, those with the smallest hashes, and
+    from up to ``examples`` distinct values of at most ``LONGEST_EXAMPLE`` letters, those with the smallest hashes, and
     ordinary text from twice as many.  The threshold is what 99 of 100 further examples reach.
     """
     learned = []
@@ -184,7 +193,7 @@ def learn_formats(values: DataFrame, examples: int = EXAMPLES, least_examples: i
     for kind in (*KINDS, ORDINARY):
         distinct = values.where(F.col("kind") == kind).distinct()
         sample = [r["value"] for r in distinct.orderBy(F.xxhash64("value"), "value").limit(2 * examples).collect()]
-        if len(sample) < (20 if kind == ORDINARY else least_examples):
+        if len(sample) < least_examples:
             continue
         if kind == ORDINARY:
             ordinary = Automaton(sample)

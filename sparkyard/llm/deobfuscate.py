@@ -21,6 +21,9 @@ LOOKALIKES = {
 # Log-probabilities of the channel: a sign for a letter, a letter drawn out, noise between letters.
 _LOOKALIKE, _DRAWN_OUT, _NOISE = -1.0, -0.5, -3.0
 
+# Signs after which the likeliest letters so far are settled, so that time grows with a word's length only.
+_SETTLED = 256
+
 # Punctuation around a word; signs that are hardly ever punctuation may be its first or last letter.
 _EDGES = re.compile(r"^[^\w@$]+|[^\w@$]+$")
 _DRAWN = re.compile(r"(.)\1\1")
@@ -71,8 +74,8 @@ class Restorer:
             return word
         # Best way to each pair of last letters: its log-probability and the letters so far.
         ways: dict[str, tuple[float, str]] = {"^^": (0.0, "")}
-        previous = ""
-        for sign in word:
+        previous, settled = "", []
+        for place, sign in enumerate(word, 1):
             choices = [(letter, _LOOKALIKE) for letter in LOOKALIKES.get(sign, "")]
             if sign.isalpha():
                 choices.append((sign, 0.0))
@@ -90,7 +93,12 @@ class Restorer:
                     if state not in reached or now > reached[state][0]:
                         reached[state] = (now, letters + letter)
             ways, previous = reached, sign
-        return max((score + self._log(last, "$"), letters) for last, (score, letters) in ways.items())[1]
+            if place % _SETTLED == 0:
+                last, (_, letters) = max(ways.items(), key=lambda way: way[1])
+                settled.append(letters)
+                ways = {last: (0.0, "")}
+        rest = max((score + self._log(last, "$"), letters) for last, (score, letters) in ways.items())[1]
+        return "".join([*settled, rest])
 
 
 def spaced_words(text: str) -> Iterable[str]:

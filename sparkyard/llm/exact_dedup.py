@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.session import cut_lineage, scratch_path
+from sparkyard.session import cut_lineage, scratch_path, unused_name
 from sparkyard.streaming.logs import attempt_path, read_batches
 
 # State on disk; many small stores would otherwise reserve megabytes each, so they share what an executor may use.
@@ -127,5 +127,6 @@ def drop_duplicates(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", t
         return F.concat_ws(" ", digest, id_.cast("string"))
 
     kept = found.where("kept").select(key(F.col("digest"), F.col("doc_id")).alias("_kept"))
-    marked = docs.withColumn("_row", key(sha256(without_spaces(docs[text])), docs[doc_id]))
-    return marked.join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    row = unused_name(docs, "row")
+    marked = docs.withColumn(row, key(sha256(without_spaces(docs[text])), docs[doc_id]))
+    return marked.join(kept, F.col(row) == F.col("_kept"), "left_semi").dropDuplicates([row]).drop(row)

@@ -61,30 +61,27 @@ def _window_hashes(words: Column) -> Column:
     return F.transform(thirds, lambda third, i: F.xxhash64(F.get(words, i), F.get(words, i + 1), third))
 
 
-def _repeated_words(windows: Column) -> Column:
+def _repeated_words(windows: Column, words: Column) -> Column:
     """How many words stand in windows that occur more than once, given the hash of each window."""
-    # A window's hash and place share one integer, which sorts fast: the place takes the
-    # low bits, as few as the text needs.
-    bits = F.length(F.bin(F.size(windows)))
-
-    def hash_of(packed: Column) -> Column:
-        return F.call_function("shiftright", packed, bits)
 
     def starts(placed: Column) -> Column:
-        def same(x: Column, i: Column) -> Column:
-            return F.coalesce(hash_of(F.get(placed, i)) == hash_of(x), F.lit(False))
+        def same(x: Column, other: Column) -> Column:
+            return F.coalesce((other["hash"] == x["hash"]) & (other["words"] == x["words"]), F.lit(False))
 
-        again = F.filter(placed, lambda x, i: same(x, i - 1) | same(x, i + 1))
-        return F.sort_array(F.transform(again, lambda x: x - F.call_function("shiftleft", hash_of(x), bits)))
+        again = F.filter(placed, lambda x, i: same(x, F.get(placed, i - 1)) | same(x, F.get(placed, i + 1)))
+        return F.sort_array(F.transform(again, lambda x: x["place"]))
 
     def covered(at: Column) -> Column:
         # A window covers three words, or as many as there are before the next one starts.
         return _sum(F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(3)), F.lit(3)).cast("bigint")))
 
-    placed = F.sort_array(F.transform(windows, lambda h, i: F.call_function("shiftleft", h, bits) + i))
-    # Most texts have no window twice and need no sorting.
+    def placed(h: Column, i: Column) -> Column:
+        whole = F.concat_ws(" ", F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+        return F.struct(h.alias("hash"), whole.alias("words"), i.alias("place"))
+
+    # Most texts have no hash twice, so no window either, and need no sorting.
     return F.when(F.size(F.array_distinct(windows)) == F.size(windows), F.lit(0).cast("bigint")).otherwise(
-        _let(_let(placed, starts), covered)
+        _let(_let(F.sort_array(F.transform(windows, placed)), starts), covered)
     )
 
 
@@ -94,8 +91,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     * words are separated by ASCII white space; ``word_chars`` counts their characters;
     * ``n_lines`` are lines with a word, ``n_dup_lines`` those equal to an earlier line;
     * ``n_repeat_words`` are the words inside three-word windows that occur at
-      least twice in the text; windows are told apart by a hash, which has 64 bits
-      less those that number the text's windows.
+      least twice in the text.
 
     A null text has no words.
     """
@@ -117,7 +113,7 @@ def measure(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
         "n_symbols",
         F.size("lines").cast("bigint").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-        _let(_let(F.col("words"), _window_hashes), _repeated_words).alias("n_repeat_words"),
+        _let(F.col("words"), lambda words: _let(_window_hashes(words), lambda windows: _repeated_words(windows, words))).alias("n_repeat_words"),
     )
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.llm.tokens import utf8_texts
 from sparkyard.operators.graph import connected_components
-from sparkyard.session import cut_lineage
+from sparkyard.session import cut_lineage, unused_name
 
 # Hashes turned to bits at once: 64 bytes each.
 _HASHES_AT_ONCE = 1 << 14
@@ -213,8 +213,9 @@ def keep_representatives(docs: DataFrame, found: DataFrame, doc_id: str = "doc_i
     rows = found.groupBy(key(F.col("digest"), F.col("doc_id")).alias("_other")).agg(F.first("kept").alias("_stays"), F.count(F.lit(1)).alias("_n"))
     # Written first, so that Spark knows how few they are before it plans the joins with the texts.
     others = cut_lineage(rows.where(~F.col("_stays") | (F.col("_n") > 1)), "near-copies")
-    marked = docs.withColumn("_row", key(F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256), docs[doc_id]))
-    single = marked.join(others, F.col("_row") == F.col("_other"), "left_anti")
+    row = unused_name(docs, "row")
+    marked = docs.withColumn(row, key(F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256), docs[doc_id]))
+    single = marked.join(others, F.col(row) == F.col("_other"), "left_anti")
     # Only rows that were sent several times need to be brought together.
-    repeated = marked.join(others.where("_stays"), F.col("_row") == F.col("_other"), "left_semi").dropDuplicates(["_row"])
-    return single.unionByName(repeated).drop("_row")
+    repeated = marked.join(others.where("_stays"), F.col(row) == F.col("_other"), "left_semi").dropDuplicates([row])
+    return single.unionByName(repeated).drop(row)

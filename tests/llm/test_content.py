@@ -189,3 +189,31 @@ def test_quality_ledger(spark, odd_docs, no_docs):
         counts = ledger.select(F.sum((F.col("failure_bits").bitwiseAND(F.lit(bit)) != 0).cast("int")), F.sum((F.col("failure_bits") == bit).cast("int"))).first()
         assert effects[rule.name] == tuple(counts)
     assert rule_ledger(no_docs).count() == 0
+
+
+def test_very_long_words_and_texts_take_seconds():
+    # Made-up credentials and disguised text, far longer than real ones.
+    from time import process_time
+
+    from sparkyard.llm.credentials import _text_spans
+
+    begun = process_time()
+    restored = Restorer(letter_trigrams({"stupid": 9, "idiot": 9})).restore("st0pid1" * 100_000)
+    assert len(restored) >= 600_000
+    text = " ".join(f"token=abcdefgh{i} zz{i:08d}" for i in range(50_000))
+    spans = _text_spans(text, lambda run: ((0, len(run)),))
+    assert sum(s["kind"] == "assign" for s in spans) == sum(s["kind"] == "format" for s in spans) == 50_000
+    assert process_time() - begun < 60
+
+
+def test_a_huge_credential_is_found_not_learned(spark):
+    # Made-up credentials: one of a million letters among short ones.
+    docs = [(i, f"token={'%08x' % (i * 2654435761 % 2**32)}x{i}") for i in range(60)] + [(99, "token=" + "ab1" * 300_000)]
+    found = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert all(spans[0].kind == "assign" for spans in found.values()) and len(found[99][0].value) == 900_000
+
+
+def test_refused_rows_without_an_id_go(spark, spoken):
+    docs = spark.createDataFrame([(None, spoken.first().text), (None, "12 34 -- 56"), (None, None)], "doc_id bigint, text string")
+    kept = keep_accepted(docs, identify_languages(docs, spoken))
+    assert [r.text for r in kept.collect()] == [spoken.first().text]
