@@ -37,7 +37,10 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import numpy as np
+        from zstandard import ZstdCompressor
 
+        # One compressor for all pieces: they are short, and making one takes longer than using it.
+        compress = ZstdCompressor(level=1).compress
         encode = keep_in_worker(key, lambda: text_encoder(source.value))
         end, step = pack_ids([end_id]), 4 * capacity
         for batch in batches:
@@ -52,7 +55,7 @@ def token_pieces(
                     length.append(len(part) // 4)
                     crc.append(zlib.crc32(part))
                     if with_ids:
-                        parts.append(pa.compress(np.frombuffer(part, "<u4").astype("<u2").tobytes(), "zstd", asbytes=True))
+                        parts.append(compress(np.frombuffer(part, "<u4").astype("<u2").tobytes()))
             columns = [
                 batch.column("doc_id").take(pa.array(owners, pa.int64())),
                 pa.array(piece, pa.int32()),
