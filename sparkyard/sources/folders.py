@@ -14,12 +14,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def numbered_folders(spark: SparkSession, root: str, prefix: str, committed_only: bool = True) -> list[int]:
+def numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers ``n`` of the folders ``<root>/<prefix>=<n>``, ascending.
 
-    With ``committed_only`` a folder counts only once Spark's ``_SUCCESS``
-    marker is in it, or in one of its sub-folders, so a write that failed
-    halfway is never read.
+    A folder counts only once Spark's ``_SUCCESS`` marker is in it, or in one of
+    its sub-folders, so a write that failed halfway is never read.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
@@ -32,7 +31,7 @@ def numbered_folders(spark: SparkSession, root: str, prefix: str, committed_only
         match = pattern.match(status.getPath().getName())
         if not match:
             continue
-        if committed_only and not (
+        if not (
             fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
             or committed_subfolder(spark, status.getPath().toString()) is not None
         ):
