@@ -120,7 +120,7 @@ def degrees_of_separation(
     return Separation(None, 0)
 
 
-def _undirected_pairs(edges: DataFrame) -> DataFrame:
+def undirected_pairs(edges: DataFrame) -> DataFrame:
     """Distinct ``(hi, lo)`` pairs with hi > lo for every link, either direction."""
     links = _links(edges)
     return links.where(F.col("src") != F.col("dst")).select(
@@ -167,7 +167,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     # Count and checksum of each round are observed while it is written; the
     # exact star test only runs once they stop changing.
     fingerprint = {"n": F.count(F.lit(1)), "sum": F.coalesce(F.sum(F.hash("hi", "lo").cast("bigint")), F.lit(0))}
-    pairs, before = cut_lineage_measured(_undirected_pairs(edges), "components", **fingerprint)
+    pairs, before = cut_lineage_measured(undirected_pairs(edges), "components", **fingerprint)
     for _ in range(max_rounds):
         stars = cut_lineage(_large_star(pairs), "large-star")
         pairs, after = cut_lineage_measured(_small_star(stars), "small-star", **fingerprint)
@@ -235,7 +235,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 
     Repeated links count once and self-links are ignored.
     """
-    pairs = cut_lineage(_undirected_pairs(edges), "pairs")
+    pairs = cut_lineage(undirected_pairs(edges), "pairs")
     both = pairs.select(F.col("hi").alias("v")).unionByName(pairs.select(F.col("lo").alias("v")))
     degrees = cut_lineage(both.groupBy("v").agg(F.count(F.lit(1)).alias("neighbours")), "neighbours")
 

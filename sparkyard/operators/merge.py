@@ -6,9 +6,11 @@ greatest per key.  Taking a maximum is associative, commutative and
 idempotent, so loading a feed in any split into batches gives the same table
 as one load, and merging the same batch twice changes nothing.
 
-Each merge writes a new version of the table and never changes an old one, so a
-failed merge leaves the table as it was.  Merges may overlap: one that finds its
-version taken merges again, into the version that was quicker.
+A merge writes the batch's own keys beside the rows that are there, and readers
+take the greatest per key, so a small batch costs little however large the table
+is.  Once several batches lie side by side, they are written as one.  Rows are never
+changed in place: a failed merge leaves the table as it was.  Merges may overlap: one
+that finds its version taken is added to the version that was quicker.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.sources.versions import commit_version, newest_version, write_version_data
+from sparkyard.sources.versions import commit_version, newest_version, read_folders, write_version_data
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], versions: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -38,17 +40,43 @@ def merge_into(
     keys: Sequence[str],
     versions: Sequence[str],
     values: Sequence[str] = (),
+    max_parts: int = 8,
 ) -> DataFrame:
     """Merge ``batch`` into the keyed table at ``table_path`` and return the new version.
 
     New keys are inserted; a key is updated only by a row with a greater
-    version tuple.
+    version tuple.  With more than ``max_parts`` parts, the newest ones are written
+    as one: those that together have at least as many rows as the part before them,
+    so that a row is written again only when its part has about doubled.
     """
-    columns = list(keys) + list(versions) + list(values)
-    incoming = batch.select(*columns)
+    columns = (keys, versions, values)
+    added = write_version_data(latest_per_key(batch, *columns), table_path)
     while True:
-        number, folder = newest_version(spark, table_path)
-        rows = incoming if folder is None else spark.read.parquet(folder).select(*columns).unionByName(incoming)
-        written = write_version_data(latest_per_key(rows, keys, versions, values), table_path)
-        if commit_version(spark, table_path, number + 1, written):
-            return spark.read.parquet(f"{table_path.rstrip('/')}/{written}")
+        number, parts = newest_version(spark, table_path)
+        parts = [*parts, added]
+        if len(parts) > max_parts:
+            parts = _fold_newest(spark, table_path, parts, *columns)
+        if commit_version(spark, table_path, number + 1, parts):
+            return _greatest(spark, table_path, parts, *columns)
+
+
+def read_keyed(
+    spark: SparkSession, table_path: str, keys: Sequence[str], versions: Sequence[str], values: Sequence[str] = ()
+) -> DataFrame | None:
+    """The current version of a table that :func:`merge_into` keeps, or None if it has none."""
+    parts = newest_version(spark, table_path)[1]
+    return _greatest(spark, table_path, parts, keys, versions, values) if parts else None
+
+
+def _greatest(spark: SparkSession, table_path: str, parts: list[str], *columns: Sequence[str]) -> DataFrame:
+    rows = read_folders(spark, table_path, parts)
+    return rows if len(parts) == 1 else latest_per_key(rows, *columns)
+
+
+def _fold_newest(spark: SparkSession, table_path: str, parts: list[str], *columns: Sequence[str]) -> list[str]:
+    """``parts`` with the last two or more of them written as one."""
+    sizes = [read_folders(spark, table_path, [part]).count() for part in parts]
+    first = len(parts) - 2
+    while first and sum(sizes[first:]) >= sizes[first - 1]:
+        first -= 1
+    return parts[:first] + [write_version_data(_greatest(spark, table_path, parts[first:], *columns), table_path)]

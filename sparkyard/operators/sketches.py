@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 # Upper limit Spark accepts for the number of tracked items.
 MAX_TRACKED = 1_000_000
 
+# Sketches of so many input partitions are merged by one task, before the last one merges the rest.
+MERGED_AT_ONCE = 512
+
 # Registers of a distinct-count sketch in its large-set mode: 2^14, about 0.8% error.
 DISTINCT_LG_K = 14
 
@@ -49,8 +52,7 @@ def heavy_hitters(df: DataFrame, column: str, share: float, item_name: str, coun
         raise ValueError(f"share must be at least {100.0 / MAX_TRACKED:g}: a smaller one needs more tracked items than Spark allows")
     present = df.where(F.col(column).isNotNull()).select(column, F.spark_partition_id().alias("_part"))
     # Sketches are merged in two stages, so that no task merges those of all input partitions.
-    groups = math.ceil(math.sqrt(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    partial = present.groupBy(F.pmod("_part", F.lit(groups)).alias("_group")).agg(
+    partial = present.groupBy(F.floor(F.col("_part") / MERGED_AT_ONCE).alias("_group")).agg(
         F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch")
     )
     summary = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")).select(

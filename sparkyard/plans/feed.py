@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.operators.merge import latest_per_key, merge_into
+from sparkyard.operators.merge import latest_per_key, merge_into, read_keyed
 from sparkyard.session import scratch_path
 from sparkyard.sources.tables import read_table
 
@@ -65,6 +65,12 @@ def upsert_current_ratings(spark: SparkSession, table_path: str, batch: DataFram
     return merged.select(*RATING_COLUMNS)
 
 
+def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The current-ratings table that :func:`upsert_current_ratings` keeps, or None before its first batch."""
+    table = read_keyed(spark, table_path, ["user_id", "movie_id"], ["rated_at", "rating"])
+    return None if table is None else table.select(*RATING_COLUMNS)
+
+
 RATINGS_VALIDATE_SQL = """
 SELECT r.user_id, r.movie_id, r.rating, r.rated_at,
        CASE WHEN r.rating IS NULL THEN 'rating_missing'

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.operators import graph
+from sparkyard.operators.common_neighbours import most_common_neighbours
 from sparkyard.operators.ranking import top_k
 from sparkyard.sources.adjacency import adjacency_edges
 from sparkyard.sources.tables import read_table
@@ -109,6 +110,13 @@ def hero_clustering(hero_lines: DataFrame) -> DataFrame:
     return counts.withColumn("clustering", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).otherwise(0.0))
 
 
+def hero_suggested_links(hero_lines: DataFrame, heroes: DataFrame, k: int = 10) -> DataFrame:
+    """``(hero_id, rank, suggested_id, name, common)``: heroes each hero never appeared with, by shared companions."""
+    found = most_common_neighbours(hero_edges(hero_lines), k)
+    names = heroes.select(F.col("hero_id").alias("suggested_id"), "name")
+    return found.join(names, "suggested_id", "left").select("hero_id", "rank", "suggested_id", "name", "common")
+
+
 # SQL stating the result.  The parse mirrors the adjacency reader: split on white-space
 # runs, a valid line starts with an integer, later integer tokens are neighbours.
 HERO_EDGES_SQL = r"""
@@ -162,6 +170,16 @@ SELECT v AS hero_id, COALESCE(d.n, 0) AS neighbours, COALESCE(t.n, 0) AS triangl
 FROM verts LEFT JOIN d USING (v) LEFT JOIN t USING (v)
 """
 
+HERO_SUGGESTED_LINKS_SQL = f"""
+WITH e AS (SELECT src, dst FROM ({HERO_EDGES_SQL}) WHERE dst IS NOT NULL AND src <> dst),
+u AS (SELECT src AS a, dst AS b FROM e UNION SELECT dst, src FROM e),
+c AS (SELECT x.a AS hero_id, y.a AS suggested_id, COUNT(*) AS common FROM u x JOIN u y ON x.b = y.b AND x.a <> y.a GROUP BY ALL),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY hero_id ORDER BY common DESC, suggested_id) AS rank
+      FROM c WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.a = c.hero_id AND u.b = c.suggested_id))
+SELECT r.hero_id, CAST(r.rank AS INTEGER) AS rank, r.suggested_id, h.name, r.common
+FROM r LEFT JOIN heroes h ON h.hero_id = r.suggested_id WHERE r.rank <= 10
+"""
+
 # The default search starts at the most connected hero and looks for the
 # greatest hero id that starts a line.
 DEFAULT_SOURCE_SQL = f"(SELECT hero_id FROM ({HERO_DEGREES_SQL}) ORDER BY degree DESC, hero_id LIMIT 1)"
@@ -253,3 +271,7 @@ def hero_pagerank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hero_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hero_clustering(read_table(spark, data_dir, "hero_lines"))
+
+
+def hero_suggested_links_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hero_suggested_links(read_table(spark, data_dir, "hero_lines"), read_table(spark, data_dir, "heroes"))

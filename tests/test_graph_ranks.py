@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 
 from sparkyard.operators import graph
+from sparkyard.operators.common_neighbours import most_common_neighbours
 
 
 def _edges(spark, rows):
@@ -57,3 +59,22 @@ def test_triangles_match_all_triples(spark):
     triangles = Counter(v for t in combinations(sorted(ids), 3) if all(frozenset(p) in linked for p in combinations(t, 2)) for v in t)
     got = {r.hero_id: (r.neighbours, r.triangles) for r in graph.triangle_counts(_edges(spark, rows)).collect()}
     assert got == {v: (neighbours[v], triangles[v]) for v in ids}
+
+
+@pytest.mark.parametrize("block_links", [1 << 20, 100, 30])
+def test_most_common_neighbours_match_all_pairs(spark, block_links):
+    # With small blocks, hubs have more links than a block may hold.
+    pick = random.Random(13)
+    rows = [(pick.randrange(90), pick.choice([0, 1, 2, pick.randrange(90)])) for _ in range(350)] + [(99, None), (5, 5), (200, 201)]
+    near = defaultdict(set)
+    for a, b in rows:
+        if b is not None and a != b:
+            near[a].add(b)
+            near[b].add(a)
+    want = set()
+    for a in near:
+        shared = sorted((-len(near[a] & near[b]), b) for b in near if b != a and b not in near[a] and near[a] & near[b])
+        want |= {(a, rank, b, -n) for rank, (n, b) in enumerate(shared[:4], 1)}
+    got = [tuple(r) for r in most_common_neighbours(_edges(spark, rows), k=4, block_links=block_links).collect()]
+    assert len(got) == len(want) and set(got) == want
+    assert most_common_neighbours(_edges(spark, [(1, None)])).collect() == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -162,13 +163,33 @@ def test_overlapping_merges_are_both_kept(spark, work_dir, monkeypatch):
     assert newest_version(spark, table)[0] == 2
 
 
+def test_many_small_merges(spark, work_dir):
+    table = f"{work_dir}/t"
+    pick = random.Random(5)
+    batches = [[(pick.randrange(500), pick.randrange(9), pick.randrange(5)) for _ in range(n)] for n in (1000, *[6] * 12)]
+    kept, seen = {}, set()
+    for batch in batches:
+        rows = spark.createDataFrame(batch, "k bigint, at bigint, x bigint")
+        merged = merge.merge_into(spark, table, rows, ["k"], ["at"], ["x"], max_parts=4)
+        for k, *new in batch:
+            kept[k] = max(kept.get(k, new), new)
+        assert bag(merged.collect()) == bag((k, *v) for k, v in kept.items())
+        parts = newest_version(spark, table)[1]
+        assert len(parts) <= 4
+        seen.add(parts[0])
+    # The large first part was never written again.
+    assert len(seen) == 1
+    assert bag(merge.read_keyed(spark, table, ["k"], ["at"], ["x"]).collect()) == bag((k, *v) for k, v in kept.items())
+    assert merge.read_keyed(spark, f"{work_dir}/none", ["k"], ["at"]) is None
+
+
 def test_a_published_table_is_replaced(spark, work_dir):
     assert read_published(spark, f"{work_dir}/t") is None
     for n in (3, 1):
         publish(spark.range(n), f"{work_dir}/t")
         assert read_published(spark, f"{work_dir}/t").count() == n
     folder = write_version_data(spark.range(7), f"{work_dir}/t")
-    assert not commit_version(spark, f"{work_dir}/t", 2, folder)
+    assert not commit_version(spark, f"{work_dir}/t", 2, [folder])
     assert read_published(spark, f"{work_dir}/t").count() == 1
 
 
