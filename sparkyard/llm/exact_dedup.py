@@ -4,8 +4,8 @@ Documents are equal if their texts are once white space is deleted.  The stream
 keeps one entry of state per digest and never expires it: the document that
 stays, how long its text is, and how many documents share the digest.  The state
 lives on disk (RocksDB) and in the checkpoint folder, so it outgrows memory, and
-a later run can go on where this one ended.  Hits are not taken on trust: every
-document that shares a digest is compared with the one that stays, byte by byte.
+a later run can go on where this one ended.  Hits are not taken on trust: all
+texts that share a digest are compared byte by byte.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkyard.llm.hot_keys import join_groups
 from sparkyard.session import cut_lineage, scratch_path, unused_name
 from sparkyard.streaming.logs import attempt_path, read_batches
 
@@ -100,23 +101,20 @@ def exact_duplicates(
     found.write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
     _compare_bytes(rows, groups, digest)
-    marked = keyed.join(groups, "digest")
+    marked = join_groups(keyed, groups, "digest", "group_size", keyed.count())
     kept = F.col("doc_id").eqNullSafe(F.col("keep.id")) & (F.col("n_chars") == F.col("keep.n_chars"))
     return marked.select("doc_id", F.col("keep.id").alias("keep_id"), "group_size", kept.alias("kept"), "digest")
 
 
 def _compare_bytes(rows: DataFrame, groups: DataFrame, digest: Callable[[Column], Column]) -> None:
-    """Raise an error if a text differs from the one that stays for its digest."""
-    shared = groups.where(F.col("group_size") > 1).select("digest", "keep")
+    """Raise an error if texts that share a digest are not all the same."""
     # Short keys of the shared digests tell which few texts to look at; written first,
     # so that Spark knows their size before it plans the join with the texts.
-    short = cut_lineage(shared.select(F.xxhash64("digest").alias("_short")), "shared-digests")
-    keyed = rows.withColumn("digest", digest(F.col("body")))
-    hits = keyed.join(short, F.xxhash64("digest") == F.col("_short"), "left_semi").join(shared, "digest")
-    hits = cut_lineage(hits, "shared-texts")
-    stays = hits.where(F.col("doc_id").eqNullSafe(F.col("keep.id")) & (F.col("n_chars") == F.col("keep.n_chars")))
-    first = stays.dropDuplicates(["digest"]).select("digest", F.col("body").alias("kept_body"))
-    if hits.join(first, "digest").where(F.col("body") != F.col("kept_body")).limit(1).count():
+    short = cut_lineage(groups.where(F.col("group_size") > 1).select(F.xxhash64("digest").alias("_short")), "shared-digests")
+    hits = rows.withColumn("digest", digest(F.col("body"))).join(short, F.xxhash64("digest") == F.col("_short"), "left_semi")
+    # All are the same if the first and the last in order are.  Each task sends only these two of a digest.
+    ends = hits.groupBy("digest").agg(F.min("body").alias("first"), F.max("body").alias("last"))
+    if ends.where(F.col("first") != F.col("last")).limit(1).count():
         raise ValueError("different texts share a digest: choose a longer digest")
 
 

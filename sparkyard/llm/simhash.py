@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.llm.hot_keys import join_groups
 from sparkyard.llm.tokens import utf8_texts
 from sparkyard.operators.graph import connected_components
 from sparkyard.session import cut_lineage, unused_name
@@ -195,14 +196,18 @@ def near_duplicates(
     """
     marked = cut_lineage(fingerprints(docs, shingle_words, doc_id, text), "fingerprints")
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), "digest")).alias("least")
-    distinct = cut_lineage(marked.groupBy("fingerprint").agg(least), "distinct-fingerprints")
+    distinct = cut_lineage(marked.groupBy("fingerprint").agg(least, F.count(F.lit(1)).alias("n")), "distinct-fingerprints")
     linked = cut_lineage(fingerprint_links(distinct, max_distance, segments).distinct(), "fingerprint-links")
     roots = connected_components(linked).select(F.col("hero_id").alias("fingerprint"), F.col("component_id").alias("root"))
-    rooted = distinct.join(roots, "fingerprint", "left").select("fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
-    stays = rooted.groupBy("root").agg(F.min("least").alias("stays"))
-    named = rooted.join(stays, "root").select("fingerprint", "stays")
+    rooted = cut_lineage(
+        distinct.join(roots, "fingerprint", "left").select("fingerprint", "least", "n", F.coalesce("root", "fingerprint").alias("root")),
+        "rooted-fingerprints",
+    )
+    stays = cut_lineage(rooted.groupBy("root").agg(F.min("least").alias("stays"), F.count(F.lit(1)).alias("members")), "components")
+    named = cut_lineage(join_groups(rooted, stays, "root", "members", rooted.count()).select("fingerprint", "n", "stays"), "named-fingerprints")
     kept = F.col("doc_id").eqNullSafe(F.col("stays.id")) & (F.col("digest") == F.col("stays.digest"))
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("stays.id").alias("component_id"), kept.alias("kept"), "digest")
+    whole = join_groups(marked, named, "fingerprint", "n", marked.count())
+    return whole.select("doc_id", "fingerprint", F.col("stays.id").alias("component_id"), kept.alias("kept"), "digest")
 
 
 def keep_representatives(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -3,7 +3,8 @@
 A page is archived as three records: the request, the response (or a revisit,
 if the archive has the same payload already) and metadata.  Request and metadata
 name the response they belong to in ``WARC-Concurrent-To``; reading joins the
-three by it into one nested row per capture.
+three by it into one nested row per capture.  Other archivers let the response name
+the request instead, which reading follows too.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.session import cut_lineage
+from sparkyard.session import cut_lineage, cut_lineage_measured
 
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _END = "\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Payload bytes of records that a task hands over at once.
 _BATCH_BYTES = 16 << 20
+# Pages are written by size, each size up to eight times the one before, so that a file has room for a known number.
+_SMALLEST_SIZE = 8 << 10
 
 _RECORDS = (
     "record_type string, record_id string, concurrent_to string, refers_to string, target_uri string, "
@@ -59,7 +62,7 @@ def write_archives(
     url: str = "url",
     html: str = "html",
     min_revisit_bytes: int = 0,
-    pages_per_file: int = 5000,
+    file_bytes: int = 128 << 20,
 ) -> None:
     """Write gzipped archives of ``pages`` into the new folder ``path``.
 
@@ -67,7 +70,7 @@ def write_archives(
     one.  Of rows with equal payloads of at least ``min_revisit_bytes``, one with
     the largest id is a response and the others revisit it.  A null payload is
     empty, a null address is left out.  A null id is written as ``none`` and is
-    the smallest.
+    the smallest.  A file holds payloads of ``file_bytes`` at most, or one larger page.
     """
     rows = pages.select(
         pages[page_id].cast("string").alias("id"),
@@ -76,8 +79,10 @@ def write_archives(
         F.coalesce(pages[html].cast("string"), F.lit("")).alias("html"),
         F.expr("uuid()").alias("row"),
     ).withColumn("digest", base32_sha1(F.col("html")))
+    smaller = F.octet_length("html") / _SMALLEST_SIZE
+    rows = rows.withColumn("size", F.when(smaller <= 1, 0).otherwise(F.ceil(F.log(8.0, smaller))).cast("int"))
     # Written first, so that a task that runs again gives its rows the same identifiers.
-    rows = cut_lineage(rows, "pages")
+    rows, seen = cut_lineage_measured(rows, "pages", sizes=F.expr("bit_or(shiftleft(1, size))"))
     # Written first, so that Spark knows how few they are before it plans the join with the texts.
     repeated = cut_lineage(
         rows.where(F.octet_length("html") >= min_revisit_bytes)
@@ -123,8 +128,12 @@ def write_archives(
         [date, target, together, ("Content-Type", F.lit("application/warc-fields"))],
         F.concat(F.lit("page-id: "), F.coalesce("id", F.lit("none")), F.lit(_END)),
     )
-    records = joined.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    records.write.option("lineSep", 2 * _END).option("maxRecordsPerFile", 3 * pages_per_file).text(path, compression="gzip")
+    sizes = seen["sizes"] or 1
+    for size in range(sizes.bit_length()):
+        if sizes >> size & 1:
+            records = joined.where(F.col("size") == size).select(F.explode(F.array(request, response, metadata)).alias("value"))
+            pages_per_file = max(1, file_bytes // (_SMALLEST_SIZE * 8**size))
+            records.write.mode("append").option("lineSep", 2 * _END).option("maxRecordsPerFile", 3 * pages_per_file).text(path, compression="gzip")
 
 
 def _fields(lines: io.BufferedIOBase) -> dict[str, str]:
@@ -200,10 +209,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def captures(records: DataFrame) -> DataFrame:
     """One nested row per response or revisit, with its request and metadata where the archive has them.
 
-    Returns ``(capture_id, target_uri, response, request, metadata)``.  An
-    identifier names one record: copies of a record are one.  Records that
-    belong to no response are left out.  Columns missing from ``records``, such
-    as a dropped ``payload``, are missing from the nested rows.
+    Returns ``(capture_id, target_uri, response, request, metadata)``.  A record
+    belongs to the response that it names or that names it, or to the one that
+    belongs to the record it names.  An identifier names one record: copies of a
+    record are one.  Records that belong to no response are left out.  Columns
+    missing from ``records``, such as a dropped ``payload``, are missing from the
+    nested rows.
     """
     content = [c for c in records.columns if c not in ("record_id", "concurrent_to", "target_uri")]
 
@@ -211,13 +222,20 @@ def captures(records: DataFrame) -> DataFrame:
         return F.first(F.when(condition, value), ignorenulls=True)
 
     is_response = F.col("record_type").isin("response", "revisit")
-    capture = F.when(is_response, F.col("record_id")).otherwise(F.col("concurrent_to")).alias("capture_id")
-    return (
-        records.groupBy(capture)
-        .agg(
-            one(is_response, F.col("target_uri")).alias("target_uri"),
-            one(is_response, F.struct(*content)).alias("response"),
-            *[one(F.col("record_type") == kind, F.struct("record_id", "fields")).alias(kind) for kind in ("request", "metadata")],
-        )
-        .where(F.col("response").isNotNull())
+    own = F.when(is_response, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id"))
+    # A response that names another record also leaves its own identifier there.
+    places = F.array(F.struct(own.alias("at"), F.lit(None).cast("string").alias("response_id")))
+    named = F.array(F.struct(F.col("concurrent_to").alias("at"), F.col("record_id").alias("response_id")))
+    places = F.when(is_response & F.col("concurrent_to").isNotNull(), F.concat(places, named)).otherwise(places)
+    placed = records.withColumn("_place", F.explode(places))
+    content_here = F.col("_place.response_id").isNull()
+    parts = placed.groupBy(F.col("_place.at").alias("_at")).agg(
+        F.first("_place.response_id", ignorenulls=True).alias("_response_id"),
+        one(is_response & content_here, F.col("target_uri")).alias("target_uri"),
+        one(is_response & content_here, F.struct(*content)).alias("response"),
+        *[one(F.col("record_type") == kind, F.struct("record_id", "fields")).alias(kind) for kind in ("request", "metadata")],
     )
+    together = parts.groupBy(F.coalesce("_response_id", "_at").alias("capture_id")).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("target_uri", "response", "request", "metadata")]
+    )
+    return together.where(F.col("response").isNotNull())

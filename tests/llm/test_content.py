@@ -95,11 +95,11 @@ def test_toxicity_of_held_out_texts(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    html = ["<p>één</p>", "<p>één</p>", "", None, "WARC/1.1\r\n\r\n\r\nx: y", "x" * 200_000]
+    html = ["<p>één</p>", "<p>één</p>", "", None, "WARC/1.1\r\n\r\n\r\nx: y", "x" * 200_000, "y" * 9_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i}", h) for i, h in enumerate(html)] + [(9, None, "z")], "page_id bigint, url string, html string")
-    write_archives(pages, f"{tmp_path}/archives", pages_per_file=2)
+    write_archives(pages, f"{tmp_path}/archives", file_bytes=16 << 10)
     found = {r.metadata.fields["page-id"]: r for r in captures(read_records(spark, f"{tmp_path}/archives")).collect()}
-    assert set(found) == {"0", "1", "2", "3", "4", "5", "9"}
+    assert set(found) == {"0", "1", "2", "3", "4", "5", "6", "9"}
     for i, text in enumerate(html):
         payload, response = (text or "").encode(), found[str(i)].response
         assert response.payload_bytes == len(payload)
@@ -119,6 +119,31 @@ def test_archives_keep_every_row(spark, tmp_path):
     assert len(responses) == 2 and {r.response.refers_to for r in found} == {None, *responses}
 
 
+def test_archive_files_have_a_greatest_size(spark, tmp_path):
+    pages = spark.range(60).selectExpr("id as page_id", "'u' as url", "repeat(chr(65 + id % 26), if(id < 50, 4000, 60000)) || id as html").coalesce(1)
+    write_archives(pages, f"{tmp_path}/archives", file_bytes=64 << 10)
+    sizes = [sum(r.get("payload_bytes", 0) for r in parse_records(f.read_bytes())) for f in (tmp_path / "archives").glob("part-*")]
+    assert sum(sizes) == pages.selectExpr("sum(length(html))").first()[0]
+    assert max(sizes) <= 64 << 10 and len(sizes) >= 14
+
+
+def test_captures_follow_links_either_way(spark):
+    kinds = "record_type string, record_id string, concurrent_to string, target_uri string, fields map<string,string>"
+    rows = [
+        # The response names the request, and metadata names the request too.
+        ("request", "q1", None), ("response", "r1", "q1"), ("metadata", "m1", "q1"),
+        # Request and metadata name the response; one of them is repeated.
+        ("revisit", "r2", None), ("request", "q2", "r2"), ("request", "q2", "r2"), ("metadata", "m2", "r2"),
+        # Both name each other; a response alone; a request without a response.
+        ("response", "r3", "q3"), ("request", "q3", "r3"), ("response", "r4", "gone"), ("request", "q5", None),
+    ]
+    records = spark.createDataFrame([(k, i, c, f"u:{i}", {}) for k, i, c in rows], kinds)
+    found = {
+        (r.capture_id, r.target_uri, r.request and r.request.record_id, r.metadata and r.metadata.record_id) for r in captures(records).collect()
+    }
+    assert found == {("r1", "u:r1", "q1", "m1"), ("r2", "u:r2", "q2", "m2"), ("r3", "u:r3", "q3", None), ("r4", "u:r4", None, None)}
+
+
 def test_archive_without_compression():
     block = b"HTTP/1.1 200 OK\r\n\r\nhello"
     record = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:a>\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)

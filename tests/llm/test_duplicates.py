@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sparkyard.llm.exact_dedup import drop_duplicates, exact_duplicates
+from sparkyard.llm.hot_keys import join_groups
 from sparkyard.llm.simhash import fingerprint_links, keep_representatives, near_duplicates
 
 
@@ -92,6 +93,14 @@ def test_links_join_a_crowded_segment(spark):
     assert root == _components(values, 4)
 
 
+def test_large_groups_are_joined_in_place(spark):
+    rows = spark.range(1000).selectExpr("if(id < 400, 0, id % 97) as k", "id")
+    groups = rows.groupBy("k").count().withColumnRenamed("count", "n")
+    for most in (3, 50, 1000):
+        joined = join_groups(rows, groups, "k", "n", 1000, most)
+        assert Counter(map(tuple, joined.select("id", "k", "n").collect())) == Counter(map(tuple, rows.join(groups, "k").select("id", "k", "n").collect()))
+
+
 def test_no_documents(no_docs):
     assert exact_duplicates(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == 0

@@ -10,7 +10,6 @@ from collections import Counter, defaultdict
 
 from corpus_pipeline import STAGES, run
 from sparkyard.llm import jobs
-from sparkyard.llm.credentials import stated_spans
 from sparkyard.session import cut_lineage
 
 
@@ -47,12 +46,25 @@ def test_run_reads_the_table(spark, odd_dir):
     assert run(spark, odd_dir).where("offset + length > 4096").count() == 0
 
 
-def test_secret_digests(spark, odd_dir):
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{odd_dir}/documents.parquet").collect()}
-    for r in jobs.document_secrets(spark, odd_dir).collect():
-        found = sorted(((s, ("assign", "access", "hex").index(k), f"{k}:{s}:{e}") for k, s, e, _ in stated_spans(texts[r.doc_id])))
-        assert r.base_sha256 == hashlib.sha256(",".join(f for _, _, f in found).encode()).hexdigest()
-        assert r.n_assign + r.n_access + r.n_hex == len(found)
+def _plain_secrets(text):
+    """``(start, order, kind, end)`` of every stated secret, by trying each format's expression on the whole text."""
+    assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    found = [(m.start(), 0, "assign", m.end()) for m in re.finditer(assign, text) if m[1].isascii() and len(m[2]) >= 8]
+    found += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
+    return sorted(found + [(m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32])
+
+
+def test_secrets_against_plain_expressions(spark, odd_dir, small_dir):
+    for folder in (odd_dir, small_dir):
+        texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+        rows = jobs.document_secrets(spark, folder).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            found = _plain_secrets(texts[r.doc_id])
+            joined = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+            assert r.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+            assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == kind for _, _, k, _ in found) for kind in ("assign", "access", "hex")]
+            assert set(filter(None, joined.split(","))) <= set(r.spans.split(","))
 
 
 def test_held_out_labels(spark, odd_dir):
