@@ -142,6 +142,26 @@ def test_hourly_counts_late_line_below_watermark_is_dropped(spark, work_dir):
     assert got == {("2024-03-05T12:00:00", 1), ("2024-03-04T12:00:00", 1)}
 
 
+def test_hourly_counts_keep_one_state_for_a_day_and_status(spark, work_dir):
+    source, out, ck = f"{work_dir}/in", f"{work_dir}/out", f"{work_dir}/ck"
+    os.makedirs(source)
+    # Made-up lines: every hour of two days, then one line that closes all but the last hours.
+    days = [f'h - - [{day:02}/Mar/2024:{hour:02}:30:00 +0000] "GET / HTTP/1.1" 200 1' for day in (5, 6) for hour in range(24)]
+    for i, lines in enumerate([days, days[:1] + days[-1:], ['h - - [07/Mar/2024:22:10:00 +0000] "GET / HTTP/1.1" 200 1']]):
+        path = os.path.join(source, f"d{i}.log")
+        with open(path, "w", encoding="utf-8") as handle:
+            handle.write("\n".join(lines) + "\n")
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    stream_logs.start_hourly_status_counts(spark, source, out, ck).awaitTermination()
+    assert spark.read.format("statestore").load(ck).count() == 2
+    closed = [r.hour_start.isoformat() for r in stream_logs.hourly_status_counts_result(spark, out, ck, final=False).collect()]
+    assert len(closed) == len(set(closed)) == 46
+    got = {r.hour_start.isoformat(): r.n for r in stream_logs.hourly_status_counts_result(spark, out, ck).collect()}
+    # The repeated first line is late by the second file; the repeated last one is not.
+    want = {f"2024-03-{day:02}T{hour:02}:00:00": 1 for day in (5, 6) for hour in range(24)}
+    assert got == want | {"2024-03-06T23:00:00": 2, "2024-03-07T22:00:00": 1}
+
+
 def test_rating_counts_stream_restart(spark, work_dir):
     rows = [(u, m, r, None) for u, m, r in [(1, 1, 5), (2, 1, 3), (1, 2, None), (3, 2, 4), (3, 3, 1), (1, 1, 5)]]
     schema = stream_ratings.RATINGS_SCHEMA
