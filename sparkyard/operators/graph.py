@@ -212,9 +212,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001,
     weights = weights.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(max_rounds if total else 0):
-            received = weights.join(ranks, F.col("src") == F.col("hero_id")).groupBy("dst").agg(F.sum(F.col("x") * F.col("weight")).alias("s"))
+            # Merged, not broadcast: the driver would collect every round's ranks.
+            received = weights.join(ranks.hint("merge"), F.col("src") == F.col("hero_id")).groupBy("dst").agg(F.sum(F.col("x") * F.col("weight")).alias("s"))
             fresh = (1 - damping) + damping * (F.coalesce("s", F.lit(0.0)) + lost / total)
-            moved = ranks.join(received, F.col("hero_id") == F.col("dst"), "left").select("hero_id", "open", fresh.alias("x"), F.col("x").alias("before"))
+            moved = ranks.join(received.hint("merge"), F.col("hero_id") == F.col("dst"), "left").select("hero_id", "open", fresh.alias("x"), F.col("x").alias("before"))
             ranks, seen = cut_lineage_measured(
                 moved, "ranks",
                 change=F.max(F.abs(F.col("x") - F.col("before"))), lost=F.coalesce(F.sum(F.when(F.col("open"), F.col("x"))), F.lit(0.0)),

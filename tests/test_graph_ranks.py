@@ -45,6 +45,19 @@ def test_pagerank_solves_its_equations(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_rounds_send_no_ranks_to_the_driver(spark, monkeypatch):
+    plans, write = [], graph.cut_lineage_measured
+
+    def watched(df, *args, **metrics):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, *args, **metrics)
+
+    monkeypatch.setattr(graph, "cut_lineage_measured", watched)
+    graph.pagerank(_edges(spark, [(1, 2), (2, 1), (3, 1)]), tolerance=0.5)
+    # The first plan lists the heroes; each further one is a round.
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans[1:])
+
+
 def test_pagerank_without_links(spark):
     assert {r.hero_id: r.pagerank for r in graph.pagerank(_edges(spark, [(1, None), (2, None)])).collect()} == {1: 0.5, 2: 0.5}
     assert graph.pagerank(_edges(spark, [])).collect() == []
