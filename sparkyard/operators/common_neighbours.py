@@ -1,123 +1,59 @@
 """For every vertex, the vertices it is not linked to that share most neighbours with it.
 
-Counting shared neighbours by a join makes a row for every pair of a hub's
-neighbours.  Here the links are dealt into blocks instead, as for a product of two
-matrices: each task holds the links of one block of candidates, streams those of
-one block of vertices past them, adds up the shared neighbours of one vertex at a
-time, and hands on only its best candidates.  Links are copied once per block;
-pairs never leave a task.
-
-A vertex with more links than a block may hold is never held, only streamed: what
-it shares with each held vertex is handed on for both.  There are few such
-vertices, and what they share with one another is a join of their links alone.
+Shared neighbours are counted by joining links at the neighbour, which makes a row
+for every pair of its neighbours.  That grows with the square of a hub's links, so
+the largest hubs are left out of the join.  Each vertex carries instead the set of
+hubs it is linked to, as the bits of a number: two vertices share as many hubs as
+their sets have bits in common.
+
+Vertices that share nothing but hubs are found through lists, one for each set of
+hubs, of the vertices linked to all of them, by id.  A vertex reads the beginning of
+the lists of its own sets.  It needs no more than ``k`` entries besides itself and the
+vertices it is linked to: whatever comes later in a list shares no more hubs than those
+before it and has a greater id.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkyard.operators.graph import undirected_pairs
-from sparkyard.operators.ranking import top_k_per_group
-from sparkyard.session import cut_lineage, cut_lineage_measured
-
-# Links that a task holds, at 16 bytes each and as much again to look them up.
-BLOCK_LINKS = 1 << 20
-# Blocks of streamed vertices beyond those of held ones, so that a small graph keeps several tasks busy.
-_MORE_STREAMS = 15
-
-
-class _Held:
-    """The links of one block of candidates, by neighbour."""
-
-    def __init__(self, parts: list[tuple]):
-        import numpy as np
-
-        near, ids = (np.concatenate(side) for side in zip(*parts)) if parts else (np.empty(0, np.int64),) * 2
-        order = np.argsort(near, kind="stable")
-        self.ids, places = np.unique(ids[order], return_inverse=True)
-        self.places = places
-        self.near, self.begin = np.unique(near[order], return_index=True)
-        self.sizes = np.diff(np.append(self.begin, len(near)))
-
-    def add(self, counts, neighbours) -> None:
-        """Count each held vertex once for every one of ``neighbours`` it is linked to."""
-        import numpy as np
-
-        at = self._find(self.near, neighbours)
-        sizes = self.sizes[at]
-        # The positions begin, begin + 1, ... of every neighbour's links, one after the other.
-        shift = self.begin[at] - np.cumsum(sizes) + sizes
-        counts += np.bincount(self.places[np.arange(sizes.sum()) + np.repeat(shift, sizes)], minlength=len(counts))
-
-    def known(self, ids):
-        return self._find(self.ids, ids)
-
-    @staticmethod
-    def _find(values, wanted):
-        import numpy as np
-
-        if not len(values):
-            return np.empty(0, np.int64)
-        at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
-        return at[values[at] == wanted]
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """``(task, held, vertex, heavy, neighbours, candidates)`` for rows in a row that agree in the first four."""
-    import numpy as np
-
-    for batch in batches:
-        task, held, vertex, heavy, near, ids = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
-        if not len(task):
-            continue
-        change = (task[1:] != task[:-1]) | (held[1:] != held[:-1]) | (vertex[1:] != vertex[:-1])
-        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), len(task)]
-        for a, b in zip(cuts, cuts[1:]):
-            yield int(task[a]), bool(held[a]), int(vertex[a]), bool(heavy[a]), near[a:b], ids[a:b]
-
-
-def _best_in_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each streamed vertex's ``k`` best candidates of a block; rows come sorted, held links first."""
-    import numpy as np
-
-    def best(vertex: int, heavy: bool, counts, linked) -> Iterator[pa.RecordBatch]:
-        counts[linked] = 0
-        counts[block.known(np.array([vertex]))] = 0
-        found = np.flatnonzero(counts)
-        if heavy and len(found):
-            yield rows(block.ids[found], np.full(len(found), vertex), counts[found])
-        if len(found) > k:
-            # All above the k-th count, and of those at it the smallest ids.
-            least = np.partition(counts[found], -k)[-k]
-            above, level = found[counts[found] > least], found[counts[found] == least]
-            found = np.concatenate([above, level[: k - len(above)]])
-        yield rows(np.full(len(found), vertex), block.ids[found], counts[found])
+from sparkyard.operators.ranking import number_rows_within, top_k_per_group
+from sparkyard.session import cut_lineage
+
+# Links from which a vertex may count as a hub.
+BLOCK_LINKS = 1000
+# The largest hubs, no more than these; a vertex linked to h of them has 2^h sets.
+_MOST_HUBS = 16
+
+
+def _with_hubs(both: DataFrame, block_links: int) -> tuple[DataFrame, DataFrame]:
+    """Links ``(v, w, bit)``, ``bit`` being that of hub ``w`` or NULL, and vertices ``(v, n, bits, hubs)``."""
+    sizes = both.groupBy("v").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > block_links)
+    largest = sizes.orderBy(F.desc("n"), "v").limit(_MOST_HUBS).collect()
+    marks = both.sparkSession.createDataFrame([(row["v"], 1 << i) for i, row in enumerate(largest)], "w bigint, bit bigint")
+    links = both.join(F.broadcast(marks), "w", "left").select("v", "w", "bit")
+    vertices = links.groupBy("v").agg(
+        F.count(F.lit(1)).alias("n"), F.collect_list("bit").alias("bits"), F.coalesce(F.sum("bit"), F.lit(0)).alias("hubs")
+    )
+    return links, cut_lineage(vertices, "vertices")
 
-    def rows(vertex, candidate, common) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (vertex, candidate, common)], names=["hero_id", "suggested_id", "common"])
 
-    here, parts, block, open_vertex = None, [], None, None
-    for task, held, vertex, heavy, near, ids in _runs(batches):
-        if open_vertex and (task, vertex) != (here, open_vertex[0]):
-            yield from best(*open_vertex)
-            open_vertex = None
-        if task != here:
-            here, parts, block = task, [], None
-        if held:
-            parts.append((near, ids))
-            continue
-        block = block or _Held(parts)
-        if open_vertex is None:
-            open_vertex = (vertex, heavy, np.zeros(len(block.ids), np.int64), np.zeros(len(block.ids), bool))
-        block.add(open_vertex[2], near)
-        open_vertex[3][block.known(near)] = True
-    if open_vertex:
-        yield from best(*open_vertex)
+def _through_hubs(vertices: DataFrame, k: int) -> DataFrame:
+    """``(hero_id, suggested_id, near, hubs)``: for each vertex, the beginning of the list of each of its sets of hubs."""
+    every_set = F.aggregate(
+        "bits", F.array(F.lit(0).cast("bigint")), lambda sets, bit: F.concat(sets, F.transform(sets, lambda s: s.bitwiseOR(bit)))
+    )
+    # Lists are cut at powers of two, so that few different beginnings are made.
+    doublings = F.ceil(F.log2(F.col("n") + k + 1)).cast("int").alias("doublings")
+    sets = vertices.where(F.col("hubs") > 0).select("v", "hubs", doublings, F.explode(every_set).alias("shared")).where(F.col("shared") > 0)
+    sets = cut_lineage(sets, "hub-sets")
+    listed = number_rows_within(sets.select("shared", F.col("v").alias("suggested_id"), F.col("hubs").alias("others")), ["shared"], [F.col("suggested_id")])
+    beginnings = sets.select("shared", "doublings").distinct().join(listed, "shared").where(F.col("position") <= F.pow(F.lit(2), "doublings"))
+    return sets.join(beginnings, ["shared", "doublings"]).select(
+        F.col("v").alias("hero_id"), "suggested_id", F.lit(0).alias("near"), F.bit_count(F.col("hubs").bitwiseAND(F.col("others"))).alias("hubs")
+    )
 
 
 def most_common_neighbours(edges: DataFrame, k: int = 10, block_links: int = BLOCK_LINKS) -> DataFrame:
@@ -125,33 +61,24 @@ def most_common_neighbours(edges: DataFrame, k: int = 10, block_links: int = BLO
 
     ``common``, at least 1, is the number of vertices linked to both; ties go to
     the smaller id.  Links count once and in both directions; self-links do not.
+    The largest vertices with more than ``block_links`` links are the hubs.
     """
-    pairs, seen = cut_lineage_measured(undirected_pairs(edges), "pairs", n=F.count(F.lit(1)))
+    pairs = cut_lineage(undirected_pairs(edges), "pairs")
     both = pairs.select(F.col("hi").alias("v"), F.col("lo").alias("w")).unionByName(pairs.select(F.col("lo").alias("v"), F.col("hi").alias("w")))
-    # Written first, so that Spark knows how few they are.
-    many = cut_lineage(both.groupBy(F.col("v").alias("_v")).count().where(F.col("count") > block_links).select("_v"), "heavy-vertices")
-    links = cut_lineage(both.join(many, F.col("v") == F.col("_v"), "left").select("v", "w", F.col("_v").isNotNull().alias("heavy")), "links")
-
-    blocks = max(1, math.ceil(2 * (seen["n"] or 0) / block_links))
-    streams = blocks + _MORE_STREAMS
-
-    def every(n: int):
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    none, yes, no = F.lit(0).cast("bigint"), F.lit(True), F.lit(False)
-    held = links.where(~F.col("heavy")).select(F.pmod(F.xxhash64("v"), F.lit(blocks)).alias("block"), every(streams).alias("stream"), "v", "w")
-    streamed = links.select(every(blocks).alias("block"), F.pmod(F.xxhash64("v"), F.lit(streams)).alias("stream"), "v", "w", "heavy")
-    task = (F.col("block") * F.lit(streams) + F.col("stream")).cast("bigint").alias("task")
-    dealt = held.select(task, yes.alias("held"), none.alias("vertex"), no.alias("heavy"), "w", F.col("v").alias("candidate")).unionByName(
-        streamed.select(task, no.alias("held"), F.col("v").alias("vertex"), "heavy", "w", none.alias("candidate"))
+    links, vertices = _with_hubs(both, block_links)
+
+    near = cut_lineage(links.where(F.col("bit").isNull()).join(vertices, "v").select("v", "w", "hubs"), "links")
+    one = near.select("w", F.col("v").alias("hero_id"), "hubs")
+    other = near.select("w", F.col("v").alias("suggested_id"), F.col("hubs").alias("others"))
+    # Merged, because a broadcast would leave all pairs to the few tasks that read the links.
+    shared = one.hint("merge").join(other, "w").select(
+        "hero_id", "suggested_id", F.lit(1).alias("near"), F.bit_count(F.col("hubs").bitwiseAND(F.col("others"))).alias("hubs")
     )
-    sorted_rows = dealt.repartition("task").sortWithinPartitions("task", F.desc("held"), "vertex")
-    found = sorted_rows.mapInArrow(lambda batches: _best_in_block(batches, k), "hero_id bigint, suggested_id bigint, common bigint")
-
-    one, other = (links.where("heavy").select("w", F.col("v").alias(name)) for name in ("hi", "lo"))
-    shared = one.join(other, "w").where(F.col("hi") > F.col("lo")).groupBy("hi", "lo").agg(F.count(F.lit(1)).alias("common"))
-    apart = shared.join(pairs, ["hi", "lo"], "left_anti")
-    heavy = apart.select(F.explode(F.array(F.struct(F.col("hi").alias("a"), F.col("lo").alias("b")), F.struct(F.col("lo").alias("a"), F.col("hi").alias("b")))).alias("p"), "common")
-    every_pair = found.unionByName(heavy.select(F.col("p.a").alias("hero_id"), F.col("p.b").alias("suggested_id"), "common"))
-    best = top_k_per_group(every_pair, ["hero_id"], [F.desc("common"), F.col("suggested_id")], k)
+    found = shared.unionByName(_through_hubs(vertices, k)).where(F.col("hero_id") != F.col("suggested_id")).withColumn("linked", F.lit(False))
+    linked = both.select(F.col("v").alias("hero_id"), F.col("w").alias("suggested_id"), F.lit(0).alias("near"), F.lit(0).alias("hubs"), F.lit(True).alias("linked"))
+    # Dealt by vertex once, for the counts and for the ranks.
+    counted = found.unionByName(linked).repartition("hero_id").groupBy("hero_id", "suggested_id").agg(
+        (F.sum("near") + F.max("hubs")).cast("bigint").alias("common"), F.max("linked").alias("linked")
+    )
+    best = top_k_per_group(counted.where(~F.col("linked")), ["hero_id"], [F.desc("common"), F.col("suggested_id")], k)
     return best.select("hero_id", "rank", "suggested_id", "common")

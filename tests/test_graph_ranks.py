@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sparkyard.operators import graph
+from sparkyard.operators import common_neighbours, graph
 from sparkyard.operators.common_neighbours import most_common_neighbours
 
 
@@ -91,3 +91,17 @@ def test_most_common_neighbours_match_all_pairs(spark, block_links):
     got = [tuple(r) for r in most_common_neighbours(_edges(spark, rows), k=4, block_links=block_links).collect()]
     assert len(got) == len(want) and set(got) == want
     assert most_common_neighbours(_edges(spark, [(1, None)])).collect() == []
+
+
+def test_a_hub_makes_rows_in_proportion_to_its_links(spark, monkeypatch):
+    made, rank = [], common_neighbours.top_k_per_group
+
+    def watched(df, *args):
+        made.append(df.count())
+        return rank(df, *args)
+
+    monkeypatch.setattr(common_neighbours, "top_k_per_group", watched)
+    got = most_common_neighbours(_edges(spark, [(0, v) for v in range(1, 401)]), k=2, block_links=100).collect()
+    assert {tuple(r) for r in got if r.hero_id > 2} == {(v, rank, rank, 1) for v in range(3, 401) for rank in (1, 2)}
+    # All pairs of the hub's neighbours would be 159,600.
+    assert made[0] < 400 * 8
