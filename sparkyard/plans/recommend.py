@@ -38,11 +38,17 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 
 
 def als_fit(
-    ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 42
+    ratings: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = 42, movie_blocks: int = 3
 ) -> ALSModel:
-    """Fit explicit-feedback ALS on ``(user_id, movie_id, rating)`` rows."""
+    """Fit explicit-feedback ALS on ``(user_id, movie_id, rating)`` rows.
+
+    Every iteration sends a user's factors to each block of movies that holds one
+    the user rated, so few blocks keep the shuffles small.  One task takes the
+    ratings of a block; more blocks need less memory.  Their number changes the
+    model by no more than rounding, as fitting starts from the users' factors.
+    """
     als = ALS(
-        rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
+        rank=rank, maxIter=max_iter, regParam=reg, seed=seed, numItemBlocks=movie_blocks,
         userCol="user", itemCol="item", ratingCol="rating",
         coldStartStrategy="nan", implicitPrefs=False,
     )
@@ -151,9 +157,11 @@ def als_cross_validation(ratings: DataFrame, strengths: Sequence[float] = (0.01,
     Every fold is predicted by a model of the other folds.  Rows whose user or
     movie these lack are counted in ``n_cold`` and left out of the errors.  The
     baseline predicts the mean training rating.  ``best`` marks the strength with
-    the least mean error.  The folds are made and written once.
+    the least mean error.  The folds are made and written once, with equal users
+    and ratings side by side, so that they compress well in the shuffles of every fit.
     """
-    folds = cut_lineage(kfold_split(ratings.where(F.col("rating").isNotNull()), k), "folds")
+    rows = kfold_split(ratings.where(F.col("rating").isNotNull()), k).drop("rated_at")
+    folds = cut_lineage(rows.hint("rebalance", "user_id").sortWithinPartitions("user_id", "rating"), "folds")
     sums = {r["fold"]: (r["s"], r["n"]) for r in folds.groupBy("fold").agg(F.sum("rating").alias("s"), F.count("rating").alias("n")).collect()}
     known = ~F.isnan(F.col("prediction"))
     measured = []

@@ -61,6 +61,17 @@ def test_refresh_replaces_what_was_published(spark, work_dir):
     assert recommend.movie_recommendation_refresh(spark, ratings.limit(0), movies, f"{work_dir}/none").count() == 0
 
 
+def test_users_factors_go_to_few_blocks_of_movies(spark):
+    ratings, _ = _planted(spark)
+    model, many = recommend.als_fit(ratings), recommend.als_fit(ratings, movie_blocks=10)
+    assert model.itemFactors.rdd.getNumPartitions() <= 3
+    pairs = recommend.training_rows(ratings)
+    expected = {(r.user, r.item): r.prediction for r in many.transform(pairs).collect()}
+    found = {(r.user, r.item): r.prediction for r in model.transform(pairs).collect()}
+    assert found.keys() == expected.keys()
+    assert all(abs(found[pair] - expected[pair]) < 1e-3 for pair in expected)
+
+
 def test_cross_validation_picks_a_useful_strength(spark, medium_dir):
     rows = recommend.als_cross_validation(read_table(spark, medium_dir, "ratings"), strengths=(0.01, 0.3)).collect()
     assert {(r.reg, r.fold) for r in rows} == {(reg, fold) for reg in (0.01, 0.3) for fold in range(1, 6)}
