@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import itertools
 import math
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -240,3 +244,34 @@ def test_word_counts_can_keep_empty_pieces(spark):
     assert uni == {("señor", 1), ("the", 2), ("end", 2), ("", 2)}
     asc = {(r.word, r.n) for r in books.word_count_ascii(lines, keep_empty=True).collect()}
     assert asc == {("se", 1), ("or", 1), ("the", 2), ("end", 2), ("", 2)}
+
+
+def _page_flow_brute_force(lines, gap):
+    """Steps from each page to the next within a visit, from ``(host, seconds, file, line, endpoint)``."""
+    steps = collections.Counter()
+    for (host, at, _, _, page), (next_host, next_at, _, _, next_page) in itertools.pairwise(sorted(lines)):
+        if host == next_host and next_at - at <= gap:
+            steps[page.split("?")[0], next_page.split("?")[0]] += 1
+    leaving = collections.Counter()
+    for (page, _), n in steps.items():
+        leaving[page] += n
+    return {(*pages, n, n / leaving[pages[0]]) for pages, n in steps.items()}
+
+
+@pytest.mark.parametrize("gap_minutes", [30, 2, 0])
+def test_page_flow_across_blocks_of_time(spark, gap_minutes):
+    rng = random.Random(6)
+    # Made-up log lines: late ones, equal times, silences of just the gap and a busy host.
+    start = 1_700_000_000 // 1800 * 1800
+    times = [0, 0, 1799, 1800, 3600, 5401, 7201, 7201, 7321, 7442, 90_000]
+    lines = [("quiet", start + t, "b.log", n, f"/{n % 3}?q={n}") for n, t in enumerate(times)]
+    lines += [("busy", start + rng.randrange(20_000), rng.choice(["a.log", "b.log"]), n, rng.choice(["/", "/a", "/A?x", "", "?y"])) for n in range(600)]
+    rows = [(h, dt.datetime.fromtimestamp(t, dt.UTC).strftime("%d/%b/%Y:%H:%M:%S %z"), f, n, e) for h, t, f, n, e in lines]
+    rows += [("", rows[0][1], "b.log", 900, "/lost"), ("quiet", "", "b.log", 901, "/lost"), (None, rows[0][1], "b.log", 902, "/lost")]
+    parsed = spark.createDataFrame(rows, "host string, timestamp string, file_name string, line_no bigint, endpoint string")
+    flow = logs.log_page_flow(parsed, gap_minutes)
+    assert {tuple(r) for r in flow.collect()} == _page_flow_brute_force(lines, 60 * gap_minutes)
+
+    final = flow._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    by_block = [line for line in final.splitlines() if "Reused" not in line and re.search(r"Exchange hashpartitioning\(host#\d+, block#", line)]
+    assert len(by_block) == 1, "the lines are moved once"
